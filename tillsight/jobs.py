@@ -12,8 +12,9 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillsight.operators import audit
 from tillsight.operators.cleaning import CleanTables, clean
-from tillsight.plans import reports
+from tillsight.plans import insights, marts, reports, staffing, statistics
 from tillsight.sources.raw import load_raw, read_table
 
 _LOCK = threading.Lock()
@@ -128,3 +129,261 @@ def loyalty_value(spark: SparkSession, base: str) -> DataFrame:
 
 def dow_by_channel(spark: SparkSession, base: str) -> DataFrame:
     return reports.dow_by_channel(clean_orders(spark, base))
+
+
+# ---------------------------------------------------------------- audit and quality
+
+def cleaning_log(spark: SparkSession, base: str) -> DataFrame:
+    return audit.cleaning_log(clean_tables(spark, base))
+
+
+def data_quality_checks(spark: SparkSession, base: str) -> DataFrame:
+    return audit.data_quality_checks(clean_tables(spark, base))
+
+
+def price_mismatch_lines(spark: SparkSession, base: str) -> DataFrame:
+    return audit.price_mismatch_lines(clean_tables(spark, base))
+
+
+def first_order_date_disagreements(spark: SparkSession, base: str) -> DataFrame:
+    return audit.first_order_date_disagreements(clean_tables(spark, base))
+
+
+def order_line_enrichment(spark: SparkSession, base: str) -> DataFrame:
+    return audit.order_line_enrichment(clean_tables(spark, base))
+
+
+# ---------------------------------------------------------------- marts and views
+
+def fact_month_channel(spark: SparkSession, base: str) -> DataFrame:
+    return marts.fact_month_channel(clean_orders(spark, base))
+
+
+def fact_hour(spark: SparkSession, base: str) -> DataFrame:
+    return marts.fact_hour(clean_orders(spark, base))
+
+
+def fact_heat(spark: SparkSession, base: str) -> DataFrame:
+    return marts.fact_heat(clean_orders(spark, base))
+
+
+def fact_dow(spark: SparkSession, base: str) -> DataFrame:
+    return marts.fact_dow(clean_orders(spark, base))
+
+
+def fact_item(spark: SparkSession, base: str) -> DataFrame:
+    return marts.fact_item(order_line_enrichment(spark, base))
+
+
+def fact_spice(spark: SparkSession, base: str) -> DataFrame:
+    return marts.fact_spice(order_line_enrichment(spark, base), spice_levels(spark, base))
+
+
+def fact_customer(spark: SparkSession, base: str) -> DataFrame:
+    return marts.fact_customer(clean_orders(spark, base))
+
+
+def dimension_codes(spark: SparkSession, base: str) -> DataFrame:
+    return marts.dimension_codes(clean_orders(spark, base), clean_order_items(spark, base))
+
+
+def kpis_selection(spark: SparkSession, base: str, channel: str | None = None,
+                   month: str | None = None) -> DataFrame:
+    return marts.kpis_selection(clean_orders(spark, base), channel, month)
+
+
+def trend_by_channel(spark: SparkSession, base: str, channel: str | None = None) -> DataFrame:
+    return marts.trend_by_channel(clean_orders(spark, base), channel)
+
+
+def channel_mix_month(spark: SparkSession, base: str, month: str | None = None) -> DataFrame:
+    return marts.channel_mix_month(clean_orders(spark, base), month)
+
+
+def top_items_selection(spark: SparkSession, base: str, channel: str | None = None,
+                        month: str | None = None) -> DataFrame:
+    return marts.top_items_selection(fact_item(spark, base), channel, month)
+
+
+def spice_mix_selection(spark: SparkSession, base: str, channel: str | None = None,
+                        month: str | None = None) -> DataFrame:
+    return marts.spice_mix_selection(fact_spice(spark, base), spice_levels(spark, base), channel, month)
+
+
+def hourly_selection(spark: SparkSession, base: str, channel: str | None = None,
+                     month: str | None = None) -> DataFrame:
+    return marts.hourly_selection(clean_orders(spark, base), channel, month)
+
+
+def dow_selection(spark: SparkSession, base: str, channel: str | None = None,
+                  month: str | None = None) -> DataFrame:
+    return marts.dow_selection(clean_orders(spark, base), channel, month)
+
+
+def heatmap_selection(spark: SparkSession, base: str, channel: str | None = None,
+                      month: str | None = None) -> DataFrame:
+    return marts.heatmap_selection(clean_orders(spark, base), channel, month)
+
+
+def category_profit_selection(spark: SparkSession, base: str, channel: str | None = None,
+                              month: str | None = None) -> DataFrame:
+    return marts.category_profit_selection(order_line_enrichment(spark, base),
+                                           clean_tables(spark, base).raw.menu, channel, month)
+
+
+def channel_month_pivot(spark: SparkSession, base: str) -> DataFrame:
+    return marts.channel_month_pivot(clean_orders(spark, base))
+
+
+def channel_margin_pivot(spark: SparkSession, base: str) -> DataFrame:
+    return marts.channel_margin_pivot(clean_orders(spark, base))
+
+
+def category_item_rollup(spark: SparkSession, base: str) -> DataFrame:
+    return marts.category_item_rollup(clean_order_items(spark, base))
+
+
+def spice_share_pivot(spark: SparkSession, base: str) -> DataFrame:
+    return marts.spice_share_pivot(order_line_enrichment(spark, base))
+
+
+def weekday_daypart_counts(spark: SparkSession, base: str) -> DataFrame:
+    return marts.weekday_daypart_counts(clean_orders(spark, base))
+
+
+def event_totals_pivot(spark: SparkSession, base: str) -> DataFrame:
+    return marts.event_totals_pivot(clean_orders(spark, base))
+
+
+def loyalty_totals_pivot(spark: SparkSession, base: str) -> DataFrame:
+    return marts.loyalty_totals_pivot(clean_orders(spark, base))
+
+
+# ---------------------------------------------------------------- staffing and scenarios
+
+def storefront_day_profit(spark: SparkSession, base: str) -> DataFrame:
+    return staffing.storefront_day_profit(clean_orders(spark, base))
+
+
+def building_blocks(spark: SparkSession, base: str) -> DataFrame:
+    ct = clean_tables(spark, base)
+    return staffing.building_blocks(ct.orders, ct.events)
+
+
+def labor_rate_sensitivity(spark: SparkSession, base: str) -> DataFrame:
+    ct = clean_tables(spark, base)
+    return staffing.labor_rate_sensitivity(ct.orders, ct.events)
+
+
+def attendance_scenarios(spark: SparkSession, base: str) -> DataFrame:
+    ct = clean_tables(spark, base)
+    return staffing.attendance_scenarios(ct.orders, ct.events)
+
+
+def attendance_summary(spark: SparkSession, base: str) -> DataFrame:
+    return staffing.attendance_summary(attendance_scenarios(spark, base))
+
+
+def what_if_wage_attendance(spark: SparkSession, base: str,
+                            pairs: list[tuple[float, float]] | None = None) -> DataFrame:
+    ct = clean_tables(spark, base)
+    return staffing.what_if_wage_attendance(ct.orders, ct.events, pairs or [(22.0, 0.0)])
+
+
+def baseline_contribution(spark: SparkSession, base: str) -> DataFrame:
+    ct = clean_tables(spark, base)
+    return staffing.baseline_contribution(ct.orders, ct.events)
+
+
+def scenario_plan(spark: SparkSession, base: str) -> DataFrame:
+    ct = clean_tables(spark, base)
+    return staffing.scenario_plan(ct.orders, ct.order_items, ct.events)
+
+
+def storefront_weekday_economics(spark: SparkSession, base: str) -> DataFrame:
+    return staffing.storefront_weekday_economics(storefront_day_profit(spark, base))
+
+
+def late_night_economics(spark: SparkSession, base: str) -> DataFrame:
+    return staffing.late_night_economics(clean_orders(spark, base))
+
+
+# ---------------------------------------------------------------- statistics
+
+def weekday_breakeven(spark: SparkSession, base: str) -> DataFrame:
+    return statistics.weekday_breakeven(storefront_day_profit(spark, base))
+
+
+def loyalty_repeat_ztest(spark: SparkSession, base: str) -> DataFrame:
+    return statistics.loyalty_repeat_ztest(clean_customers(spark, base))
+
+
+def event_prep_busy_quiet(spark: SparkSession, base: str) -> DataFrame:
+    return statistics.event_prep_busy_quiet(clean_orders(spark, base))
+
+
+def claim_tests(spark: SparkSession, base: str) -> DataFrame:
+    ct = clean_tables(spark, base)
+    return statistics.claim_tests(ct.customers, ct.orders, storefront_day_profit(spark, base))
+
+
+# ---------------------------------------------------------------- insights
+
+def drink_attach_rate(spark: SparkSession, base: str) -> DataFrame:
+    ct = clean_tables(spark, base)
+    return insights.drink_attach_rate(ct.orders, ct.order_items)
+
+
+def customer_id_capture(spark: SparkSession, base: str) -> DataFrame:
+    return insights.customer_id_capture(clean_orders(spark, base))
+
+
+def hot_share_by_context(spark: SparkSession, base: str) -> DataFrame:
+    return insights.hot_share_by_context(order_line_enrichment(spark, base))
+
+
+def channel_mix_insights(spark: SparkSession, base: str) -> DataFrame:
+    return insights.channel_mix_insights(clean_orders(spark, base), event_roi(spark, base))
+
+
+def menu_insights(spark: SparkSession, base: str) -> DataFrame:
+    ct = clean_tables(spark, base)
+    return insights.menu_insights(ct.orders, ct.order_items)
+
+
+def loyalty_insights(spark: SparkSession, base: str) -> DataFrame:
+    return insights.loyalty_insights(clean_customers(spark, base))
+
+
+def peak_demand_insights(spark: SparkSession, base: str) -> DataFrame:
+    return insights.peak_demand_insights(clean_orders(spark, base), channel_scorecard(spark, base))
+
+
+def event_prep_load(spark: SparkSession, base: str) -> DataFrame:
+    return insights.event_prep_load(prep_vs_volume(spark, base))
+
+
+def event_gp_cross_check(spark: SparkSession, base: str) -> DataFrame:
+    ct = clean_tables(spark, base)
+    nets = staffing.attendance_nets(ct.orders, ct.events, [0])
+    return insights.event_gp_cross_check(event_roi(spark, base), nets, ct.events)
+
+
+def sensitivity_sanity_checks(spark: SparkSession, base: str) -> DataFrame:
+    return insights.sensitivity_sanity_checks(labor_rate_sensitivity(spark, base), weekday_breakeven(spark, base),
+                                              scenario_plan(spark, base))
+
+
+def insight_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Long table of every headline number, tagged by the insight it supports."""
+    return insights.insight_metrics({
+        "channel_mix": channel_mix_insights(spark, base),
+        "staffing": storefront_weekday_economics(spark, base),
+        "operations": event_prep_load(spark, base),
+        "menu": menu_insights(spark, base),
+        "inventory": hot_share_by_context(spark, base),
+        "loyalty": loyalty_insights(spark, base),
+        "id_capture": customer_id_capture(spark, base),
+        "peak_demand": peak_demand_insights(spark, base),
+        "hours": late_night_economics(spark, base),
+    })
