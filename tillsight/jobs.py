@@ -12,10 +12,14 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import audit
+from tillsight.operators import audit, pos_import
 from tillsight.operators.cleaning import CleanTables, clean
-from tillsight.plans import insights, marts, reports, staffing, statistics
-from tillsight.sources.raw import load_raw, read_table
+from tillsight.config import DEFAULT_COSTS
+from tillsight.plans import bundles, insights, marts, refresh, reports, staffing, statistics
+from tillsight.sinks import exports
+from tillsight.streaming.channel_day import ChannelDaySalesStream
+from tillsight.sinks.tables import output_folder
+from tillsight.sources.raw import RawTables, load_raw, read_table
 
 _LOCK = threading.Lock()
 _CLEAN: dict[tuple[str, str], CleanTables] = {}
@@ -27,15 +31,49 @@ def clean_tables(spark: SparkSession, base: str) -> CleanTables:
     with _LOCK:
         ct = _CLEAN.get(key)
         if ct is None:
-            ct = clean(load_raw(spark, base))
+            ct = clean(load_raw(spark, base), out=output_folder(spark, base, "clean"))
             _CLEAN[key] = ct
         return ct
 
 
 def forget(spark: SparkSession, base: str) -> None:
-    """Drop the shared clean tables of ``base`` so the next job rebuilds them."""
+    """Drop the shared tables of ``base`` so the next job rebuilds them."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(base))
+    with _LOCK:
+        _CLEAN.pop(key, None)
+        _POS.pop(key, None)
+        _POS_CLEAN.pop(key, None)
+
+
+_POS: dict[tuple[str, str], pos_import.ImportedTables] = {}
+_POS_CLEAN: dict[tuple[str, str], CleanTables] = {}
+
+
+def pos_tables(spark: SparkSession, base: str) -> pos_import.ImportedTables:
+    """Raw tables imported from the point-of-sale export of ``base``, written once per application."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(base))
     with _LOCK:
-        _CLEAN.pop((spark.sparkContext.applicationId, os.path.abspath(base)), None)
+        t = _POS.get(key)
+        if t is None:
+            t = pos_import.import_to(read_table(spark, base, "pos_export"), read_table(spark, base, "item_costs"),
+                                     read_table(spark, base, "event_calendar"),
+                                     output_folder(spark, base, "pos_import"))
+            _POS[key] = t
+        return t
+
+
+def pos_clean_tables(spark: SparkSession, base: str) -> CleanTables:
+    """Clean tables of the imported point-of-sale data, with the event calendar as event table."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(base))
+    t = pos_tables(spark, base)
+    with _LOCK:
+        ct = _POS_CLEAN.get(key)
+        if ct is None:
+            raw = RawTables(orders=t.orders, order_items=t.order_items, customers=t.customers, menu=t.menu,
+                            spice_levels=t.spice_levels, event_calendar=read_table(spark, base, "event_calendar"))
+            ct = clean(raw, out=output_folder(spark, base, "pos_clean"))
+            _POS_CLEAN[key] = ct
+        return ct
 
 
 def spice_levels(spark: SparkSession, base: str) -> DataFrame:
@@ -387,3 +425,147 @@ def insight_metrics(spark: SparkSession, base: str) -> DataFrame:
         "peak_demand": peak_demand_insights(spark, base),
         "hours": late_night_economics(spark, base),
     })
+
+
+# ---------------------------------------------------------------- point-of-sale import
+
+def pos_header_check(spark: SparkSession, base: str) -> DataFrame:
+    """Normalised export header: which layout columns are required, present and where from."""
+    return pos_import.header_check(spark, read_table(spark, base, "pos_export").columns)
+
+
+def pos_import_orders(spark: SparkSession, base: str) -> DataFrame:
+    return pos_tables(spark, base).orders
+
+
+def pos_import_order_items(spark: SparkSession, base: str) -> DataFrame:
+    return pos_tables(spark, base).order_items
+
+
+def pos_import_menu(spark: SparkSession, base: str) -> DataFrame:
+    return pos_tables(spark, base).menu
+
+
+def pos_import_customers(spark: SparkSession, base: str) -> DataFrame:
+    return pos_tables(spark, base).customers
+
+
+def pos_rejected_lines(spark: SparkSession, base: str) -> DataFrame:
+    return pos_tables(spark, base).rejected
+
+
+def pos_line_food_cost(spark: SparkSession, base: str) -> DataFrame:
+    return pos_import.line_food_cost_report(pos_tables(spark, base))
+
+
+def pos_import_warnings(spark: SparkSession, base: str) -> DataFrame:
+    return pos_import.import_warnings(read_table(spark, base, "pos_export"), read_table(spark, base, "item_costs"))
+
+
+def pos_event_name_check(spark: SparkSession, base: str) -> DataFrame:
+    """Event names of imported event orders that the calendar lacks (computed before any write)."""
+    t = pos_import.import_export(read_table(spark, base, "pos_export"), read_table(spark, base, "item_costs"))
+    return pos_import.event_name_check(t.orders, read_table(spark, base, "event_calendar"))
+
+
+def pos_clean_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Priced order table of a point-of-sale export: import, then the order cleaning rules."""
+    return pos_clean_tables(spark, base).orders.select(
+        "order_id", "order_datetime", "channel", "customer_id", "subtotal", "revenue", "food_cost_total",
+        "gross_profit", "item_count", "daypart", "days_to_repeat_order")
+
+
+# ---------------------------------------------------------------- exports, bundles and the full refresh
+
+def export_clean_csv(spark: SparkSession, base: str) -> DataFrame:
+    """CSV copies of the clean tables, with a totals comparison of both copies."""
+    ct = clean_tables(spark, base)
+    return exports.csv_round_trip({"clean_orders": ct.orders, "clean_order_items": ct.order_items,
+                                   "clean_customers": ct.customers, "clean_events": ct.events},
+                                  output_folder(spark, base, "csv"))
+
+
+def sensitivity_summary(spark: SparkSession, base: str) -> DataFrame:
+    """One nested document of the scenario inputs and every sensitivity table."""
+    roi = event_roi(spark, base).select("event_name", "gross_profit", "booth_fee", "staff_count", "event_days")
+    return bundles.sensitivity_summary(
+        DEFAULT_COSTS.hourly_wage, building_blocks(spark, base), baseline_contribution(spark, base),
+        labor_rate_sensitivity(spark, base), attendance_summary(spark, base), weekday_breakeven(spark, base),
+        claim_tests(spark, base), scenario_plan(spark, base), roi)
+
+
+def dashboard_parts(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """Every part of the browser dashboard payload."""
+    return {
+        "dimension_codes": dimension_codes(spark, base),
+        "fact_month_channel": fact_month_channel(spark, base),
+        "fact_hour": fact_hour(spark, base),
+        "fact_heat": fact_heat(spark, base),
+        "fact_dow": fact_dow(spark, base),
+        "fact_item": fact_item(spark, base),
+        "fact_spice": fact_spice(spark, base),
+        "fact_customer": fact_customer(spark, base),
+        "events": event_roi(spark, base).select("event_name", "city", "event_days", "orders", "revenue",
+                                                "booth_fee", "staff_cost", "net_profit", "roi_pct", "verdict"),
+        "scorecard": channel_scorecard(spark, base),
+        "insights": insight_metrics(spark, base),
+        "sensitivity": sensitivity_summary(spark, base),
+    }
+
+
+def dashboard_payload(spark: SparkSession, base: str) -> DataFrame:
+    """Write the dashboard payload (one JSON data set per part) and return its manifest."""
+    return exports.write_payload(dashboard_parts(spark, base), output_folder(spark, base, "dashboard"))
+
+
+def refresh_stages(spark: SparkSession, base: str) -> list:
+    """The outputs of a full refresh, stage by stage, each as (name, builder)."""
+    def run(fn):
+        return lambda: fn(spark, base)
+
+    def stage(*fns):
+        return [(f.__name__, run(f)) for f in fns]
+
+    return [
+        ("clean", stage(clean_orders, clean_order_items, clean_customers, clean_events, cleaning_log,
+                        data_quality_checks, order_line_enrichment, price_mismatch_lines,
+                        first_order_date_disagreements)),
+        ("reports", stage(revenue_by_channel_month, channel_scorecard, event_roi, top_items_by_profit,
+                          category_profitability, spice_by_channel, spice_by_daypart, customer_retention,
+                          cohort_retention, peak_hour_heatmap, month_over_month, prep_vs_volume,
+                          daypart_by_channel, loyalty_value, dow_by_channel)),
+        ("marts", stage(fact_month_channel, fact_hour, fact_heat, fact_dow, fact_item, fact_spice, fact_customer,
+                        dimension_codes, kpis_selection, trend_by_channel, channel_mix_month, top_items_selection,
+                        spice_mix_selection, hourly_selection, dow_selection, heatmap_selection,
+                        category_profit_selection, channel_month_pivot, channel_margin_pivot,
+                        category_item_rollup, spice_share_pivot, weekday_daypart_counts, event_totals_pivot,
+                        loyalty_totals_pivot)),
+        ("scenarios", stage(storefront_day_profit, building_blocks, labor_rate_sensitivity, attendance_scenarios,
+                            attendance_summary, what_if_wage_attendance, baseline_contribution, scenario_plan,
+                            storefront_weekday_economics, late_night_economics)),
+        ("statistics", stage(weekday_breakeven, loyalty_repeat_ztest, event_prep_busy_quiet, claim_tests)),
+        ("insights", stage(drink_attach_rate, customer_id_capture, hot_share_by_context, channel_mix_insights,
+                           menu_insights, loyalty_insights, peak_demand_insights, event_prep_load,
+                           event_gp_cross_check, sensitivity_sanity_checks, insight_metrics)),
+    ]
+
+
+def refresh_all(spark: SparkSession, base: str) -> DataFrame:
+    """Rebuild every clean table and result set of ``base``; one report row per written output."""
+    forget(spark, base)
+    return refresh.run_stages(spark, refresh_stages(spark, base), output_folder(spark, base, "refresh"))
+
+
+# ---------------------------------------------------------------- streaming
+
+def streaming_channel_day_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Channel x day sales maintained from order headers and lines read as streams.
+
+    Runs the stream over everything available now (resuming from its checkpoint
+    when run again) and returns the maintained result.
+    """
+    s = ChannelDaySalesStream(spark, output_folder(spark, base, "stream"), read_table(spark, base, "menu"),
+                              read_table(spark, base, "spice_levels"), read_table(spark, base, "event_calendar"))
+    q = s.start(f"{base.rstrip('/')}/raw_orders.parquet", f"{base.rstrip('/')}/raw_order_items.parquet")
+    q.awaitTermination()
+    return s.result()

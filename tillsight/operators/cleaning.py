@@ -34,6 +34,7 @@ from tillsight.config import CHANNELS, ORDER_TYPES, PAYMENT_METHODS, PREP_MAX_MI
 from tillsight.functions.calendar import time_parts, year_month
 from tillsight.functions.labels import label_key, standardize
 from tillsight.session import materialize, with_contiguous_id
+from tillsight.sinks.tables import write_table
 from tillsight.sources.raw import RawTables
 
 ORDER_COLUMNS = [
@@ -221,22 +222,22 @@ def order_money(orders: DataFrame, totals: DataFrame) -> DataFrame:
                     margin.alias("gross_margin_pct"))
 
 
-def clean(raw: RawTables, cut_lineage: bool = True) -> CleanTables:
+def clean(raw: RawTables, out: str | None = None) -> CleanTables:
     """Run every cleaning rule and return the clean tables.
 
-    With ``cut_lineage`` the clean order lines and orders are written to the
-    session's checkpoint folder once, so every report reads them instead of
-    re-running the cleaning plan (and a lost executor re-reads rather than
-    recomputes).
+    The clean order lines and orders are written once (to the session's checkpoint
+    folder, or as tables under ``out`` when it is given), so every report reads them
+    instead of re-running the cleaning plan, and a lost executor re-reads rather
+    than recomputes. Tables under ``out`` are replaced whole on every run.
     """
     od = standardize_orders(raw.orders, raw.event_calendar)
     lines = distinct_lines(raw.order_items)
     discounts = od.select("order_id", "discount_amount")
     priced = price_lines(lines.drop("_copies"), discounts, raw.menu, raw.spice_levels)
-    items = with_contiguous_id(priced, "line_id") if cut_lineage else priced.withColumn(
-        "line_id", F.row_number().over(Window.orderBy("order_id", "item_id", "level_id",
-                                                      "quantity", "unit_price")).cast("bigint"))
+    items = with_contiguous_id(priced, "line_id")
     items = items.select(*ITEM_COLUMNS)
+    if out is not None:
+        items = write_table(items, f"{out}/clean_order_items")
 
     totals = items.groupBy("order_id").agg(
         F.sum("line_revenue").cast("decimal(18,2)").alias("subtotal"),
@@ -255,7 +256,9 @@ def clean(raw: RawTables, cut_lineage: bool = True) -> CleanTables:
                .select("*", F.lit(None).cast("boolean").alias("loyalty_member"),
                        F.lit(None).cast("int").alias("days_to_repeat_order")))
     orders = known.select(*ORDER_COLUMNS).unionByName(walkups.select(*ORDER_COLUMNS))
-    if cut_lineage:
+    if out is not None:
+        orders = write_table(orders, f"{out}/clean_orders")
+    else:
         orders = materialize(orders)
 
     hist = (orders.filter(F.col("customer_id").isNotNull())
@@ -277,5 +280,8 @@ def clean(raw: RawTables, cut_lineage: bool = True) -> CleanTables:
         *raw.event_calendar.columns,
         (F.datediff("end_date", "start_date") + 1).cast("int").alias("event_days"))
 
+    if out is not None:
+        customers = write_table(customers, f"{out}/clean_customers")
+        events = write_table(events, f"{out}/clean_events")
     return CleanTables(orders=orders, order_items=items, customers=customers, events=events,
                        raw=raw, orders_std=od, lines_distinct=lines, customers_history=history)

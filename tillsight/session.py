@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,17 +14,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster is configured with.
 
     Jobs that cut lineage write there, so the folder must be on storage every
-    executor can reach. It is taken from the session and never invented here.
+    executor can reach. It is taken from the session (``spark.checkpoint.dir``).
+    Only a local-mode session without the setting gets a fresh folder of its own
+    on the local disk; on a cluster the setting is required.
     """
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-        if conf:
-            spark.sparkContext.setCheckpointDir(conf)
-            d = spark.sparkContext.getCheckpointDir()
-    if not d:
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir()
+    if d:
+        return d
+    conf = sc.getConf().get("spark.checkpoint.dir", None)
+    if conf:
+        sc.setCheckpointDir(conf)
+    elif sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tillsight-"))
+    else:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running tillsight jobs")
-    return d
+    return sc.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
