@@ -3,18 +3,18 @@
 WITH headers AS (
     SELECT DISTINCT * FROM raw_orders
 ), events AS (
-    SELECT lower(regexp_replace(event_name, '^\s+|\s+$', '', 'g')) AS k, min(event_name) AS event_name
+    SELECT lower(regexp_replace(event_name, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS k, min(event_name) AS event_name
     FROM event_calendar GROUP BY 1
 ), std AS (
     SELECT h.order_id, h.order_datetime,
-           CASE lower(regexp_replace(h.channel, '^\s+|\s+$', '', 'g'))
+           CASE lower(regexp_replace(h.channel, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'))
                WHEN 'storefront' THEN 'Storefront' WHEN 'night market' THEN 'Night Market'
                WHEN 'vendor event' THEN 'Vendor Event' END AS channel,
            e.event_name,
-           CASE lower(regexp_replace(h.payment_method, '^\s+|\s+$', '', 'g'))
+           CASE lower(regexp_replace(h.payment_method, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'))
                WHEN 'card' THEN 'Card' WHEN 'cash' THEN 'Cash' WHEN 'apple pay' THEN 'Apple Pay'
                WHEN 'online' THEN 'Online' END AS payment_method,
-           CASE lower(regexp_replace(h.order_type, '^\s+|\s+$', '', 'g'))
+           CASE lower(regexp_replace(h.order_type, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'))
                WHEN 'dine-in' THEN 'Dine-in' WHEN 'takeout' THEN 'Takeout'
                WHEN 'delivery app' THEN 'Delivery App' END AS order_type,
            h.customer_id,
@@ -23,7 +23,7 @@ WITH headers AS (
            CASE WHEN h.prep_time_minutes > 0 AND h.prep_time_minutes <= 120 THEN h.prep_time_minutes END
                AS prep_time_minutes
     FROM headers h
-    LEFT JOIN events e ON e.k = lower(regexp_replace(h.event_name, '^\s+|\s+$', '', 'g'))
+    LEFT JOIN events e ON e.k = lower(regexp_replace(h.event_name, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'))
 ), totals AS (
     SELECT order_id,
            CAST(SUM(line_revenue) AS DECIMAL(18,2)) AS subtotal,

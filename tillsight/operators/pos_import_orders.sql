@@ -18,7 +18,7 @@ WITH kept AS (
     FROM kept GROUP BY order_id
 )
 SELECT order_id, order_datetime,
-       CASE lower(regexp_replace(channel, '^\s+|\s+$', '', 'g'))
+       CASE lower(regexp_replace(channel, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'))
            WHEN 'storefront' THEN 'Storefront' WHEN 'store' THEN 'Storefront' WHEN 'restaurant' THEN 'Storefront'
            WHEN 'brick and mortar' THEN 'Storefront'
            WHEN 'night market' THEN 'Night Market' WHEN 'market' THEN 'Night Market'
@@ -26,11 +26,11 @@ SELECT order_id, order_datetime,
            WHEN 'festival' THEN 'Vendor Event' WHEN 'popup' THEN 'Vendor Event'
            ELSE 'Storefront' END AS channel,
        event_name,
-       CASE lower(regexp_replace(payment_method, '^\s+|\s+$', '', 'g'))
+       CASE lower(regexp_replace(payment_method, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'))
            WHEN 'cash' THEN 'Cash' WHEN 'apple pay' THEN 'Apple Pay' WHEN 'applepay' THEN 'Apple Pay'
            WHEN 'online' THEN 'Online' WHEN 'app' THEN 'Online' WHEN 'web' THEN 'Online'
            ELSE 'Card' END AS payment_method,
-       CASE lower(regexp_replace(order_type, '^\s+|\s+$', '', 'g'))
+       CASE lower(regexp_replace(order_type, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'))
            WHEN 'dine-in' THEN 'Dine-in' WHEN 'dine in' THEN 'Dine-in' WHEN 'here' THEN 'Dine-in'
            WHEN 'delivery app' THEN 'Delivery App' WHEN 'delivery' THEN 'Delivery App'
            WHEN 'doordash' THEN 'Delivery App' WHEN 'uber eats' THEN 'Delivery App'
