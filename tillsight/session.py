@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+T = TypeVar("T")
+
+CONCURRENT_JOBS_CONF = "spark.tillsight.concurrentJobs"
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
@@ -71,3 +77,34 @@ def with_contiguous_id(df: DataFrame, name: str) -> DataFrame:
         (F.col("_off") + F.col("_pos") + 1).cast("bigint").alias(name),
         *[c for c in stable.columns],
     )
+
+
+def concurrent_jobs(spark: SparkSession) -> int:
+    """How many independent Spark jobs a batch of outputs may run at once.
+
+    ``spark.tillsight.concurrentJobs`` when set; else the default parallelism,
+    between 2 and 16. Small outputs each use a few tasks, so running several at
+    once keeps the executors busy instead of waiting on one job's tail.
+    """
+    conf = spark.conf.get(CONCURRENT_JOBS_CONF, None)
+    if conf:
+        return max(1, int(conf))
+    return max(2, min(16, spark.sparkContext.defaultParallelism))
+
+
+def run_concurrently(spark: SparkSession, thunks: list[Callable[[], T]]) -> list[tuple[T | None, BaseException | None]]:
+    """Run independent Spark actions from a pool of threads; (result, error) per thunk, in order.
+
+    Every thunk runs to its end even when another one fails, so the caller can
+    name the first failure in declared order.
+    """
+    def guarded(fn: Callable[[], T]) -> tuple[T | None, BaseException | None]:
+        try:
+            return fn(), None
+        except Exception as e:
+            return None, e
+
+    if not thunks:
+        return []
+    with ThreadPoolExecutor(max_workers=min(len(thunks), concurrent_jobs(spark))) as pool:
+        return list(pool.map(guarded, thunks))
