@@ -22,6 +22,7 @@ def test_outputs_are_written_and_counted_and_a_rerun_replaces_them(spark):
 
 def test_first_failure_stops_the_run_and_is_named(spark):
     folder = tempfile.mkdtemp(prefix="refresh-test-")
+
     def boom():
         return spark.range(3).select(F.raise_error(F.lit("made-up failure")).alias("x"))
 
