@@ -1,0 +1,24 @@
+-- Return on each sold vendor event after booth fee and staff cost, ranked, with a verdict.
+WITH s AS (
+    SELECT event_name, count(*) AS orders, sum(revenue) AS rev, sum(gross_profit) AS gp
+    FROM clean_orders
+    WHERE channel = 'Vendor Event' AND event_name IS NOT NULL
+    GROUP BY event_name
+), r AS (
+    SELECT e.event_name, e.city, e.start_date, e.event_days, e.staff_count, s.orders, s.rev, s.gp, e.booth_fee,
+           e.staff_count * e.event_days * 10.0 * 22.0 AS staff_cost
+    FROM s JOIN clean_events e ON e.event_name = s.event_name
+), n AS (
+    SELECT *, CAST(gp AS DOUBLE) - booth_fee - staff_cost AS net,
+           (CAST(gp AS DOUBLE) - booth_fee - staff_cost) / NULLIF(booth_fee + staff_cost, 0) AS roi
+    FROM r
+)
+SELECT event_name, city, start_date, event_days, staff_count, CAST(orders AS BIGINT) AS orders,
+       CAST(rev AS DECIMAL(28,2)) AS revenue, CAST(gp AS DECIMAL(28,2)) AS gross_profit, booth_fee,
+       CAST(staff_cost AS DECIMAL(28,2)) AS staff_cost, CAST(net AS DECIMAL(28,2)) AS net_profit,
+       round(100.0 * roi, 1) AS roi_pct,
+       CAST(net / event_days AS DECIMAL(28,2)) AS net_profit_per_day,
+       round(orders / CAST(staff_count * event_days AS DOUBLE), 1) AS orders_per_staff_day,
+       CAST(rank() OVER (ORDER BY roi DESC NULLS LAST) AS INTEGER) AS roi_rank,
+       CASE WHEN roi >= 3 THEN 'KEEP - priority' WHEN roi >= 1 THEN 'KEEP' ELSE 'REVIEW / DROP' END AS verdict
+FROM n
