@@ -234,7 +234,12 @@ def clean(raw: RawTables, out: str | None = None) -> CleanTables:
     lines = distinct_lines(raw.order_items)
     discounts = od.select("order_id", "discount_amount")
     priced = price_lines(lines.drop("_copies"), discounts, raw.menu, raw.spice_levels)
-    items = with_contiguous_id(priced, "line_id")
+    # Range-sorted by the line's natural key first, so line_id is the same on every
+    # run over the same input (one distributed sort; no task sees more than its range).
+    ordered = priced.orderBy(F.col("order_id").asc(), F.col("item_id").asc_nulls_last(),
+                             F.col("level_id").asc_nulls_last(), F.col("quantity").asc(),
+                             F.col("unit_price").asc_nulls_last())
+    items = with_contiguous_id(ordered, "line_id")
     items = items.select(*ITEM_COLUMNS)
     if out is not None:
         items = write_table(items, f"{out}/clean_order_items")
