@@ -97,10 +97,12 @@ def fact_spice(lines: DataFrame, spice_levels: DataFrame) -> DataFrame:
 def customer_codes(orders: DataFrame) -> DataFrame:
     """customer_id -> code 0..k-1 for the known customers of the orders.
 
-    Codes are contiguous numbers given partition by partition over the distinct
-    ids, so no single task ever sorts all customers.
+    Codes follow customer_id order, so a customer keeps its code across runs. The
+    distinct ids are range-sorted and numbered partition by partition, so no single
+    task ever sorts all customers.
     """
-    ids = orders.filter(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    ids = (orders.filter(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+           .orderBy("customer_id"))
     numbered = with_contiguous_id(ids, "_code")
     return numbered.select("customer_id", (F.col("_code") - 1).cast("bigint").alias("customer_code"))
 
