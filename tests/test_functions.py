@@ -23,7 +23,7 @@ from tillsight.functions.calendar import daypart, month_abbr, time_parts, weekda
 from tillsight.functions.labels import label_key, standardize
 from tillsight.functions.numeric import erfc, money, pct, significant
 from tillsight.functions.resample import bootstrap_means, percentile_interval, poisson1, uniform01
-from tillsight.operators.cleaning import dedupe_on_key, repeat_gaps, zip_is_valid
+from tillsight.operators.cleaning import dedupe_on_key, discount_share, repeat_gaps, zip_is_valid
 from tillsight.operators.pos_import import exact_median, parse_time, spice_id
 from tillsight.session import with_contiguous_id
 
@@ -213,3 +213,34 @@ def test_percentile_interval_matches_numpy(spark):
     r = percentile_interval(df, ["g"]).first()
     lo, hi = np.percentile(vals, [2.5, 97.5])
     assert abs(r["ci_low"] - lo) < 1e-9 and abs(r["ci_high"] - hi) < 1e-9
+
+
+def test_discount_share_rounds_the_exact_quotient_once(spark):
+    from decimal import ROUND_HALF_UP
+    rng = np.random.default_rng(11)
+    rows = [(Decimal("2.00"), Decimal("18.25"), Decimal("75.25")), (Decimal("0.00"), Decimal("5.00"), Decimal("9.00")),
+            (Decimal("3.00"), Decimal("0.00"), Decimal("0.00")), (Decimal("1.00"), Decimal("1.00"), Decimal("3.00"))]
+    for _ in range(400):
+        o = Decimal(int(rng.integers(1, 20000))) / 100
+        l = Decimal(int(rng.integers(0, int(o * 100) + 1))) / 100
+        rows.append((Decimal(int(rng.integers(0, 5000))) / 100, l, o))
+    df = spark.createDataFrame(rows, "d decimal(18,2), l decimal(18,2), o decimal(18,2)")
+    got = [r[0] for r in df.select(discount_share(F.col("d"), F.col("l"), F.col("o"))).collect()]
+    for (d, l, o), g in zip(rows, got):
+        want = None if o == 0 else (d * l / o).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
+        assert g == want, (d, l, o, g, want)
+
+
+def test_money_pct_rounds_the_exact_quotient(spark):
+    from decimal import ROUND_HALF_UP
+    from tillsight.functions.numeric import money_pct
+    rows = [(Decimal("33.30"), Decimal("48.00")), (Decimal("-33.30"), Decimal("48.00")), (Decimal("0.00"), Decimal("5.00")),
+            (Decimal("1.00"), Decimal("0.00")), (Decimal("2.00"), Decimal("3.00")), (Decimal("-1.00"), Decimal("-8.00"))]
+    rng = np.random.default_rng(5)
+    for _ in range(300):
+        rows.append((Decimal(int(rng.integers(-5000, 20000))) / 100, Decimal(int(rng.integers(1, 20000))) / 100))
+    df = spark.createDataFrame(rows, "g decimal(18,2), r decimal(18,2)")
+    got = [r[0] for r in df.select(money_pct(F.col("g"), F.col("r"), 2)).collect()]
+    for (g, r), v in zip(rows, got):
+        want = None if r == 0 else float((100 * g / r).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+        assert v == want, (g, r, v, want)

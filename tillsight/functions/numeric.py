@@ -28,6 +28,21 @@ def money(c: Column, precision: int = 28) -> Column:
     return F.round(c, 2).cast(f"decimal({precision},2)")
 
 
+def money_pct(num: Column, den: Column, digits: int = 2) -> Column:
+    """100 * num / den for amounts with 2 decimals, rounded half away from zero to ``digits``, exactly.
+
+    A double quotient can land just below a half (69.375 as 69.37499999999999) and
+    round down; whole-cent integers and one floor division round the true quotient.
+    NULL when den is 0.
+    """
+    n, d = [(c * F.lit(100)).cast("bigint") for c in (num, den)]
+    a = F.lit(2) * F.abs(n) * F.lit(10 ** (digits + 2)) + F.abs(d)
+    b = F.lit(2) * F.abs(d)
+    units = ((a - F.pmod(a, b)) / b).cast("bigint")
+    signed = F.when((n < 0) != (d < 0), -units).otherwise(units)
+    return F.when(d != 0, signed.cast("double") / F.lit(float(10 ** digits)))
+
+
 def round_int(c: Column) -> Column:
     """Round half up to a whole number, typed BIGINT."""
     return F.round(dbl(c), 0).cast("bigint")

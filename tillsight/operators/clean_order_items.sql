@@ -15,8 +15,15 @@ WITH headers AS (
     JOIN headers h ON h.order_id = l.order_id
     LEFT JOIN menu m ON m.item_id = l.item_id
     LEFT JOIN spice_levels s ON s.level_id = l.level_id
+), totals AS (
+    SELECT *, SUM(rev) OVER (PARTITION BY order_id) AS order_rev FROM priced
 ), shared AS (
-    SELECT *, discount * rev / NULLIF(SUM(rev) OVER (PARTITION BY order_id), 0) AS disc FROM priced
+    -- discount * rev / order_rev rounded half up to 4 decimals, in exact integer arithmetic (cents in, 1e-4 out)
+    SELECT *, CASE WHEN order_rev <> 0 THEN
+               CAST((2 * 100 * CAST(discount * 100 AS HUGEINT) * CAST(rev * 100 AS HUGEINT) + CAST(order_rev * 100 AS HUGEINT))
+                    // (2 * CAST(order_rev * 100 AS HUGEINT)) AS DECIMAL(38,0)) * CAST(0.0001 AS DECIMAL(5,4))
+           END AS disc
+    FROM totals
 )
 SELECT CAST(row_number() OVER (ORDER BY order_id, item_id, level_id, quantity, unit_price) AS BIGINT) AS line_id,
        order_id, item_id, level_id, quantity, unit_price, item_name, category, unit_food_cost, spice_level,

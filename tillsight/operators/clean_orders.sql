@@ -43,8 +43,11 @@ SELECT p.order_id, p.order_datetime, CAST(p.order_datetime AS DATE) AS order_dat
        CASE WHEN p.customer_id IS NOT NULL THEN c.loyalty_member END AS loyalty_member,
        p.discount_amount, p.tip_amount, p.prep_time_minutes, p.item_count, p.subtotal, p.revenue,
        p.food_cost_total, p.gross_profit,
+       -- 100 * gross_profit / revenue rounded half away from zero to 2 decimals, in exact integer arithmetic
        CASE WHEN p.revenue <> 0
-            THEN round(100.0 * CAST(p.gross_profit AS DOUBLE) / CAST(p.revenue AS DOUBLE), 2) END AS gross_margin_pct,
+            THEN CAST(CASE WHEN (p.gross_profit < 0) <> (p.revenue < 0) THEN -1 ELSE 1 END
+                      * ((2 * 10000 * abs(CAST(p.gross_profit * 100 AS HUGEINT)) + abs(CAST(p.revenue * 100 AS HUGEINT)))
+                         // (2 * abs(CAST(p.revenue * 100 AS HUGEINT)))) AS DOUBLE) / 100.0 END AS gross_margin_pct,
        CAST(hour(p.order_datetime) AS INTEGER) AS hour,
        dayname(p.order_datetime) AS day_of_week,
        CAST(isodow(p.order_datetime) - 1 AS INTEGER) AS day_of_week_num,

@@ -26,6 +26,7 @@ logic works on one row per (customer, day) instead of a per-customer window.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ from pyspark.sql import functions as F
 from tillsight.config import CHANNELS, ORDER_TYPES, PAYMENT_METHODS, PREP_MAX_MINUTES, VENTURA_ZIPS
 from tillsight.functions.calendar import time_parts, year_month
 from tillsight.functions.labels import label_key, standardize
+from tillsight.functions.numeric import money_pct
 from tillsight.session import materialize, with_contiguous_id
 from tillsight.sinks.tables import write_table
 from tillsight.sources.raw import RawTables
@@ -124,6 +126,22 @@ def distinct_lines(order_items: DataFrame) -> DataFrame:
     return dedupe_rows(order_items)
 
 
+def discount_share(discount: Column, line_value: Column, order_value: Column) -> Column:
+    """discount * line_value / order_value, rounded half up to 4 decimals once; NULL when order_value is 0.
+
+    Decimal division in Spark rounds its quotient to 6 decimals before a cast to 4
+    rounds again, which can move a share by 0.0001 (0.4850498 -> 0.485050 -> 0.4851).
+    The share is computed instead in whole cents and ten-thousandths: all inputs
+    are non-negative amounts with 2 decimals, so floor((2*100*d*l + o) / (2*o))
+    over their cent values is the share rounded half up, exactly.
+    """
+    d, l, o = [(c * F.lit(100)).cast("bigint") for c in (discount, line_value, order_value)]
+    num = F.lit(200) * d * l + o
+    den = F.lit(2) * o
+    units = ((num - F.pmod(num, den)) / den).cast("bigint")
+    return F.when(o != 0, (units.cast("decimal(38,0)") * F.lit(Decimal("0.0001"))).cast("decimal(18,4)"))
+
+
 def price_lines(lines: DataFrame, order_discounts: DataFrame, menu: DataFrame,
                 spice_levels: DataFrame) -> DataFrame:
     """Lines of known orders with names, line money and the allocated discount.
@@ -144,13 +162,13 @@ def price_lines(lines: DataFrame, order_discounts: DataFrame, menu: DataFrame,
                       (q * F.col("unit_food_cost")).alias("_food"),
                       "discount_amount"))
     totals = priced.groupBy("order_id").agg(F.sum("_rev").alias("_order_rev"))
-    alloc = F.try_divide(F.col("discount_amount") * F.col("_rev"), F.col("_order_rev"))
+    alloc = discount_share(F.col("discount_amount"), F.col("_rev"), F.col("_order_rev"))
     return (priced.join(totals, "order_id")
             .select("order_id", "item_id", "level_id", F.col("quantity").cast("int").alias("quantity"),
                     "unit_price", "item_name", "category", "unit_food_cost", "spice_level",
                     F.col("_rev").cast("decimal(18,4)").alias("line_revenue"),
                     F.col("_food").cast("decimal(18,4)").alias("line_food_cost"),
-                    alloc.cast("decimal(18,4)").alias("line_discount"),
+                    alloc.alias("line_discount"),
                     (F.col("_rev") - alloc - F.col("_food")).cast("decimal(18,4)").alias("line_profit")))
 
 
@@ -217,7 +235,7 @@ def order_money(orders: DataFrame, totals: DataFrame) -> DataFrame:
     o = orders.join(totals, "order_id", "inner")
     revenue = (F.col("subtotal") - F.col("discount_amount")).cast("decimal(18,2)")
     gp = (revenue - F.col("food_cost_total")).cast("decimal(18,2)")
-    margin = F.round(F.lit(100.0) * F.try_divide(gp.cast("double"), revenue.cast("double")), 2)
+    margin = money_pct(gp, revenue, 2)
     return o.select("*", revenue.alias("revenue"), gp.alias("gross_profit"),
                     margin.alias("gross_margin_pct"))
 
