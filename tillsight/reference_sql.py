@@ -1,8 +1,8 @@
 """Reference SQL: independent statements of what some queries return.
 
-Each ``.sql`` file beside a query's code (in operators, plans or streaming) is one SELECT over the input tables (as
-views under their own names) and, where it says so, over the clean tables. This
-module composes a statement with the SQL of every clean table it reads, so the
+Each ``.sql`` file beside a query's code (in operators, plans or streaming) is
+one SELECT over the input tables (as views under their own names) and, where it
+says so, over the clean tables. This module composes a statement with the SQL of every clean table it reads, so the
 result runs as one query on any SQL engine with DuckDB's dialect. Tests run the
 statements with DuckDB and compare their results with the Spark jobs.
 """
