@@ -14,8 +14,8 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 
-# Clean tables in dependency order: each may read the ones before it.
-CLEAN_TABLES = ["clean_order_items", "clean_orders", "clean_customers", "clean_events"]
+# Tables other statements may read, in dependency order: each may read the ones before it.
+CLEAN_TABLES = ["pos_import_orders", "clean_order_items", "clean_orders", "clean_customers", "clean_events"]
 
 
 def _files() -> dict[str, Path]:
