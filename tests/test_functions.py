@@ -244,3 +244,18 @@ def test_money_pct_rounds_the_exact_quotient(spark):
     for (g, r), v in zip(rows, got):
         want = None if r == 0 else float((100 * g / r).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
         assert v == want, (g, r, v, want)
+
+
+def test_export_header_is_normalised_and_first_spelling_wins(spark):
+    from tillsight.operators.pos_import import EXPORT_COLUMNS, REQUIRED_COLUMNS, header_check
+    # Made-up export header: padded, upper-case and spaced names, one name given twice.
+    columns = [" Order ID", "order_datetime", "CHANNEL", "Item Name", "item_name", "Quantity ", "unit price", "Tip Amount"]
+    rows = {r["column_name"]: (r["required"], r["present"], r["source_name"])
+            for r in header_check(spark, columns).collect()}
+    assert list(rows) == EXPORT_COLUMNS
+    assert rows["order_id"] == (True, True, " Order ID")
+    assert rows["item_name"] == (True, True, "Item Name")
+    assert rows["unit_price"] == (True, True, "unit price")
+    assert rows["tip_amount"] == (False, True, "Tip Amount")
+    assert rows["zip_code"] == (False, False, None)
+    assert {c for c, (req, _, _) in rows.items() if req} == set(REQUIRED_COLUMNS)
