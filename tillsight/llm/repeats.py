@@ -19,7 +19,9 @@ equal strings always share, and each bucket is sorted on its own:
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -33,6 +35,7 @@ LENGTH = 400
 ANCHOR = 100  # bytes of an anchor
 PERIOD = 50  # bytes between two samples
 _AT_ONCE = (1 << 16) - 1024  # windows looked at together
+_SAMPLES_AT_ONCE = 50_000
 _FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -87,15 +90,14 @@ def _bytes(text: str | None) -> bytes:
 
 def _samples(text: bytes, spots: list, length: int) -> Iterator[tuple]:
     """The samples beside each anchor, with the shifts that they serve and the bytes around what they rank."""
-    core = length - PERIOD + 1
+    core, rank = length - PERIOD + 1, struct.Struct("<qq").unpack
     for spot in spots:
         anchor, first, last = spot["anchor"], spot["first"], spot["last"]
         at = anchor - (anchor - first) // PERIOD * PERIOD
         while at - PERIOD < last:
             near, far = max(0, at - last), min(PERIOD - 1, at - first)
             if near <= far:
-                rank = xxhash.xxh3_128_intdigest(text[at: at + core])
-                yield (at, near, far, (rank >> 64) - (1 << 63), (rank & (1 << 64) - 1) - (1 << 63),
+                yield (at, near, far, *rank(xxhash.xxh3_128_digest(text[at: at + core])),
                        text[at - far: at], text[at + core: at - near + length])
             at += PERIOD
 
@@ -124,13 +126,11 @@ def repeated_spans(docs: DataFrame, text_col: str = "text", length: int = LENGTH
     open_texts = store(texts.join(spots, ["k1", "k2"]))
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = ["k1", "k2", "at", "near", "far", "r1", "r2", "before", "after"]
         for b in batches:
-            for k1, k2, text, own in b.itertuples(index=False, name=None):
-                rows = list(_samples(_bytes(text), own, length))
-                out = pd.DataFrame(rows, columns=["at", "near", "far", "r1", "r2", "before", "after"])
-                out.insert(0, "k1", k1)
-                out.insert(1, "k2", k2)
-                yield out
+            rows = ((k1, k2, *row) for k1, k2, text, own in b.itertuples(index=False, name=None) for row in _samples(_bytes(text), own, length))
+            while part := list(islice(rows, _SAMPLES_AT_ONCE)):
+                yield pd.DataFrame(dict(zip(names, zip(*part))))
 
     rank, flanks = ["r1", "r2"], ["near", "far", "before", "after"]
     samples = open_texts.select("k1", "k2", "text", "spots").mapInPandas(
