@@ -58,29 +58,31 @@ def _fractional(v) -> bool:
     return isinstance(v, (float, decimal.Decimal))
 
 
-def _unit(v) -> float:
-    """One unit in the last decimal place of ``v`` as written (at most 1, at least 1e-6)."""
+def _places(v) -> int:
+    """Decimal places of ``v`` as written, without zeros at the end."""
     if isinstance(v, decimal.Decimal):
-        exp = v.normalize().as_tuple().exponent
-    else:
-        text = repr(float(v))
-        if "e" in text or "E" in text:
-            return 1e-6
-        exp = -len(text.split(".")[1]) if "." in text else 0
-    return min(1.0, max(1e-6, 10.0 ** min(0, int(exp))))
+        return max(0, -int(v.normalize().as_tuple().exponent)) if v.is_finite() else 0
+    if not isinstance(v, float) or not math.isfinite(v):
+        return 0
+    text = repr(v)
+    return 12 if "e" in text else len(text.split(".")[1].rstrip("0"))
 
 
-def _close(a, b) -> bool:
+def _flat(v):
+    return [x for y in v for x in _flat(y)] if isinstance(v, tuple) else [v]
+
+
+def _close(a, b, unit: float) -> bool:
+    """Equal, or fractions apart by at most ``unit``, the last decimal place that their column keeps."""
     if a is None or b is None:
         return a is None and b is None
     if _fractional(a) or _fractional(b):
         if not isinstance(a, (int, float, decimal.Decimal)) or not isinstance(b, (int, float, decimal.Decimal)):
             return False
         fa, fb = float(a), float(b)
-        tol = max(_unit(a) if _fractional(a) else 0.0, _unit(b) if _fractional(b) else 0.0)
-        return abs(fa - fb) <= tol * 1.0001 + 1e-9 * max(1.0, abs(fa))
+        return abs(fa - fb) <= unit * 1.0001 + 1e-9 * max(1.0, abs(fa))
     if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+        return len(a) == len(b) and all(_close(x, y, unit) for x, y in zip(a, b))
     return a == b
 
 
@@ -111,8 +113,10 @@ def mismatch(actual: pd.DataFrame, expected: pd.DataFrame) -> str | None:
         exact_cols = list(range(len(actual.columns)))
     a.sort(key=lambda r: _sort_key(r, exact_cols))
     e.sort(key=lambda r: _sort_key(r, exact_cols))
+    # Unrounded columns keep many places, so their unit is nothing; rounded ones may differ on an exact half.
+    units = [10.0 ** -max(2, *(_places(x) for r in sample for x in _flat(r[i]))) for i in range(len(actual.columns))]
     for ra, re in zip(a, e):
-        for name, x, y in zip(actual.columns, ra, re):
-            if not _close(x, y):
+        for name, x, y, unit in zip(actual.columns, ra, re, units):
+            if not _close(x, y, unit):
                 return f"column {name}: {x!r} != {y!r} in rows {ra} / {re}"
     return None

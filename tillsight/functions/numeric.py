@@ -19,7 +19,7 @@ def ratio(num: Column, den: Column) -> Column:
 
 def pct(num: Column, den: Column, digits: int | None = None) -> Column:
     """100 * num / den, optionally rounded half up; NULL when den is 0."""
-    v = F.lit(100.0) * ratio(num, den)
+    v = F.try_divide(F.lit(100.0) * dbl(num), dbl(den))  # one rounding: 23 of 80 is 28.75
     return v if digits is None else F.round(v, digits)
 
 
@@ -28,6 +28,11 @@ def money(c: Column, precision: int = 28) -> Column:
     return F.round(c, 2).cast(f"decimal({precision},2)")
 
 
+def money_mean(c: Column | str) -> Column:
+    """Mean of an amount with so many decimals that rounding it to cents rounds only once."""
+    return F.avg((F.col(c) if isinstance(c, str) else c).cast("decimal(30,12)"))
+
+
 def money_pct(num: Column, den: Column, digits: int = 2) -> Column:
     """100 * num / den for amounts with 2 decimals, rounded half away from zero to ``digits``, exactly.
 

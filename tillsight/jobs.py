@@ -7,7 +7,6 @@ reports over them.
 
 from __future__ import annotations
 
-import os
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,61 +16,72 @@ from tillsight.operators.cleaning import CleanTables, clean
 from tillsight.config import DEFAULT_COSTS
 from tillsight.plans import bundles, insights, marts, refresh, reports, staffing, statistics
 from tillsight.sinks import exports
-from tillsight.streaming.channel_day import ChannelDaySalesStream
-from tillsight.sinks.tables import output_folder
+from tillsight.streaming.channel_day import ChannelDaySalesStream, stream_state
+from tillsight.session import input_files, resolved
+from tillsight.sinks.tables import build_folder, output_folder
 from tillsight.sources.raw import RawTables, load_raw, read_table
 
 _LOCK = threading.Lock()
-_CLEAN: dict[tuple[str, str], CleanTables] = {}
+_CLEAN: dict[tuple, CleanTables] = {}
+
+
+def _key(spark: SparkSession, base: str) -> tuple:
+    """Names a state of the input files: replaced, added or removed files make another key."""
+    return spark.sparkContext.applicationId, resolved(base), frozenset(input_files(spark, base).items())
 
 
 def clean_tables(spark: SparkSession, base: str) -> CleanTables:
-    """Clean tables of ``base``, built once per Spark application."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(base))
+    """Clean tables of ``base``, built once per Spark application and again when an input file has changed."""
+    key = _key(spark, base)
     with _LOCK:
         ct = _CLEAN.get(key)
         if ct is None:
-            ct = clean(load_raw(spark, base), out=output_folder(spark, base, "clean"))
+            ct = clean(load_raw(spark, base), out=build_folder(spark, base, "clean"))
             _CLEAN[key] = ct
         return ct
 
 
 def forget(spark: SparkSession, base: str) -> None:
     """Drop the shared tables of ``base`` so the next job rebuilds them."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(base))
+    key = _key(spark, base)
     with _LOCK:
         _CLEAN.pop(key, None)
         _POS.pop(key, None)
         _POS_CLEAN.pop(key, None)
 
 
-_POS: dict[tuple[str, str], pos_import.ImportedTables] = {}
-_POS_CLEAN: dict[tuple[str, str], CleanTables] = {}
+_POS: dict[tuple, pos_import.ImportedTables] = {}
+_POS_CLEAN: dict[tuple, CleanTables] = {}
+
+
+def _key(spark: SparkSession, base: str) -> tuple:
+    """Names a state of the input files: replaced, added or removed files make another key."""
+    return spark.sparkContext.applicationId, resolved(base), frozenset(input_files(spark, base).items())
 
 
 def pos_tables(spark: SparkSession, base: str) -> pos_import.ImportedTables:
     """Raw tables imported from the point-of-sale export of ``base``, written once per application."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(base))
+    key = _key(spark, base)
     with _LOCK:
         t = _POS.get(key)
         if t is None:
             t = pos_import.import_to(read_table(spark, base, "pos_export"), read_table(spark, base, "item_costs"),
                                      read_table(spark, base, "event_calendar"),
-                                     output_folder(spark, base, "pos_import"))
+                                     build_folder(spark, base, "pos_import"))
             _POS[key] = t
         return t
 
 
 def pos_clean_tables(spark: SparkSession, base: str) -> CleanTables:
     """Clean tables of the imported point-of-sale data, with the event calendar as event table."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(base))
+    key = _key(spark, base)
     t = pos_tables(spark, base)
     with _LOCK:
         ct = _POS_CLEAN.get(key)
         if ct is None:
             raw = RawTables(orders=t.orders, order_items=t.order_items, customers=t.customers, menu=t.menu,
                             spice_levels=t.spice_levels, event_calendar=read_table(spark, base, "event_calendar"))
-            ct = clean(raw, out=output_folder(spark, base, "pos_clean"))
+            ct = clean(raw, out=build_folder(spark, base, "pos_clean"))
             _POS_CLEAN[key] = ct
         return ct
 
@@ -541,7 +551,7 @@ def refresh_stages(spark: SparkSession, base: str) -> list:
                         category_item_rollup, spice_share_pivot, weekday_daypart_counts, event_totals_pivot,
                         loyalty_totals_pivot)),
         ("scenarios", stage(storefront_day_profit, building_blocks, labor_rate_sensitivity, attendance_scenarios,
-                            attendance_summary, what_if_wage_attendance, baseline_contribution, scenario_plan,
+                            attendance_summary, what_if_wage_attendance, baseline_contribution, scenario_plan, sensitivity_summary,
                             storefront_weekday_economics, late_night_economics)),
         ("statistics", stage(weekday_breakeven, loyalty_repeat_ztest, event_prep_busy_quiet, claim_tests)),
         ("insights", stage(drink_attach_rate, customer_id_capture, hot_share_by_context, channel_mix_insights,
@@ -564,8 +574,11 @@ def streaming_channel_day_sales(spark: SparkSession, base: str) -> DataFrame:
     Runs the stream over everything available now (resuming from its checkpoint
     when run again) and returns the maintained result.
     """
-    s = ChannelDaySalesStream(spark, output_folder(spark, base, "stream"), read_table(spark, base, "menu"),
+    read = {f: v for f, v in input_files(spark, base).items() if "/raw_order" in f}
+    folder, remember = stream_state(spark, output_folder(spark, base, "stream"), read)
+    s = ChannelDaySalesStream(spark, folder, read_table(spark, base, "menu"),
                               read_table(spark, base, "spice_levels"), read_table(spark, base, "event_calendar"))
     q = s.start(f"{base.rstrip('/')}/raw_orders.parquet", f"{base.rstrip('/')}/raw_order_items.parquet")
     q.awaitTermination()
+    remember()
     return s.result()

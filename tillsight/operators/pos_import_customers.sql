@@ -20,6 +20,6 @@ WITH kept AS (
     GROUP BY o.customer_id
 )
 SELECT f.customer_id, f.first_order_date, a.zip_code,
-       COALESCE(lower(regexp_replace(a.loyalty, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) IN ('true', '1', 'yes', 'y'), false)
+       COALESCE(lower(a.loyalty) IN ('true', '1', 'yes', 'y'), false)
            AS loyalty_member
 FROM firsts f LEFT JOIN attrs a ON a.customer_id = f.customer_id

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillsight.config import (DEFAULT_COSTS, PREP_SLOW_MINUTES, VERDICT_KEEP, VERDICT_PRIORITY,
                               VERDICT_REVIEW, CostAssumptions)
 from tillsight.functions.calendar import month_abbr, month_index, volume_bucket_label, volume_bucket_order
-from tillsight.functions.numeric import dbl, money, pct, ratio
+from tillsight.functions.numeric import dbl, money, money_mean, pct, ratio
 
 
 def _rank_desc(value, partition: list[str] | None = None):
@@ -25,7 +25,7 @@ def revenue_by_channel_month(orders: DataFrame) -> DataFrame:
     """Orders, revenue, profit, margin and share of the month's revenue per channel and month."""
     g = (orders.groupBy("channel", F.year("order_date").alias("year"), "month")
          .agg(F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("_rev"),
-              F.sum("gross_profit").alias("_gp"), F.avg("revenue").alias("_aov")))
+              F.sum("gross_profit").alias("_gp"), money_mean("revenue").alias("_aov")))
     month_total = F.sum("_rev").over(Window.partitionBy("year", "month"))
     return g.select(
         "channel", F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
@@ -50,7 +50,7 @@ def channel_labor(orders: DataFrame, events: DataFrame, costs: CostAssumptions =
         F.countDistinct("order_date").alias("operating_days"),
         F.countDistinct(F.when(F.col("day_of_week_num").isin(4, 5), F.col("order_date"))).alias("_fri_sat"),
         F.sum("revenue").alias("_rev"), F.sum("gross_profit").alias("_gp"),
-        F.avg("revenue").alias("_aov"), F.avg("prep_time_minutes").alias("_prep"))
+        money_mean("revenue").alias("_aov"), F.avg("prep_time_minutes").alias("_prep"))
     ev = events.agg(
         F.sum(F.col("staff_count") * F.col("event_days") * F.lit(costs.event_hours_per_staff_day))
         .cast("double").alias("_ev_hours"),
@@ -132,10 +132,10 @@ def top_items_by_profit(items: DataFrame, k: int = 10) -> DataFrame:
     g = (items.groupBy("item_id", "item_name", "category")
          .agg(F.sum("quantity").cast("bigint").alias("units"), F.sum(_net_revenue()).alias("_rev"),
               F.sum("line_profit").alias("_gp")))
-    total = g.agg(F.sum("_gp").alias("_total"))
-    ranked = g.select("*", _rank_desc(F.col("_gp")).alias("profit_rank"),
+    # One row per menu item is left here, so a window over all of them is small.
+    ranked = g.select("*", F.sum("_gp").over(Window.partitionBy()).alias("_total"), _rank_desc(F.col("_gp")).alias("profit_rank"),
                       _rank_desc(F.col("_rev")).alias("revenue_rank"))
-    return (ranked.filter(F.col("profit_rank") <= k).crossJoin(F.broadcast(total))
+    return (ranked.filter(F.col("profit_rank") <= k)
             .select("profit_rank", "item_id", "item_name", "category", "units",
                     money(F.col("_rev")).alias("revenue"), money(F.col("_gp")).alias("gross_profit"),
                     pct(F.col("_gp"), F.col("_rev"), 1).alias("margin_pct"), "revenue_rank",
@@ -250,7 +250,7 @@ def month_over_month(orders: DataFrame) -> DataFrame:
     prev = F.lag("_rev").over(w)
     ytd = F.sum("_rev").over(Window.partitionBy("year").orderBy("month")
                              .rowsBetween(Window.unboundedPreceding, 0))
-    roll = F.avg("_rev").over(w.rowsBetween(-2, 0))
+    roll = money_mean("_rev").over(w.rowsBetween(-2, 0))
     return g.select(
         F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
         month_abbr(F.make_date("year", "month", F.lit(1))).alias("month_name"), "orders",
@@ -275,11 +275,13 @@ def hour_volume(orders: DataFrame, only_prepped: bool) -> DataFrame:
 
 def prep_vs_volume(orders: DataFrame) -> DataFrame:
     """Prep time by how busy the hour was, per channel: orders, mean prep, share over 15 minutes."""
-    v = hour_volume(orders, only_prepped=True)
-    b = volume_bucket_order(F.col("hour_volume"))
-    g = (v.groupBy("channel", b.alias("bucket_order"))
-         .agg(F.count(F.lit(1)).alias("orders"), F.avg("prep_time_minutes").alias("_prep"),
-              F.avg(F.when(F.col("prep_time_minutes") > PREP_SLOW_MINUTES, 1.0).otherwise(0.0)).alias("_slow")))
+    # Every order of a slot falls into the slot's bucket, so sums per slot are all that is needed.
+    slots = (orders.filter(F.col("prep_time_minutes").isNotNull()).groupBy("order_date", "channel", "hour")
+             .agg(F.count(F.lit(1)).alias("_n"), F.sum("prep_time_minutes").alias("_minutes"),
+                  F.count_if(F.col("prep_time_minutes") > PREP_SLOW_MINUTES).alias("_slow_n")))
+    g = (slots.groupBy("channel", volume_bucket_order(F.col("_n")).alias("bucket_order"))
+         .agg(F.sum("_n").alias("orders"), (F.sum("_minutes") / F.sum("_n")).alias("_prep"),
+              (F.sum("_slow_n") / F.sum("_n")).alias("_slow")))
     return g.select("channel", volume_bucket_label(F.col("bucket_order")).alias("volume_bucket"),
                     F.col("bucket_order").cast("int").alias("bucket_order"), "orders",
                     F.round(F.col("_prep"), 1).alias("avg_prep_min"),
@@ -306,7 +308,7 @@ def loyalty_value(orders: DataFrame) -> DataFrame:
            .otherwise(F.lit("Known non-member")))
     g = (orders.groupBy(seg.alias("segment"))
          .agg(F.countDistinct("customer_id").alias("_cust"), F.count(F.lit(1)).alias("orders"),
-              F.avg("revenue").alias("_aov"),
+              money_mean("revenue").alias("_aov"),
               F.avg(F.when(F.col("discount_amount") > 0, 1.0).otherwise(0.0)).alias("_disc"),
               F.sum("revenue").alias("_rev"), F.sum("gross_profit").alias("_gp")))
     known = F.col("segment") != "Walk-up (no customer id)"
@@ -333,7 +335,7 @@ def dow_by_channel(orders: DataFrame) -> DataFrame:
     """
     g = (day_totals(orders).groupBy("channel", "day_of_week_num", "day_of_week")
          .agg(F.count(F.lit(1)).alias("days_operated"), F.avg("orders").alias("_o"),
-              F.avg("revenue").alias("_r"), F.avg("gross_profit").alias("_g")))
+              money_mean("revenue").alias("_r"), money_mean("gross_profit").alias("_g")))
     r = money(F.col("_r"))
     g = g.select("*", r.alias("avg_revenue_per_day"))
     w = Window.partitionBy("channel")

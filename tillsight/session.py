@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -38,6 +39,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def resolved(path: str) -> str:
+    """``path`` as a name that holds from any working directory; a path with a scheme already does."""
+    return path if "://" in path or path.startswith("file:") else os.path.abspath(path)
+
+
+def input_files(spark: SparkSession, folder: str) -> dict[str, tuple[int, int]]:
+    """Size and modification time of every file below ``folder``, on whatever storage it lies."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(root, True)
+    found = {}
+    while files.hasNext():
+        f = files.next()
+        found[f.getPath().toString()] = (f.getLen(), f.getModificationTime())
+    return found
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and return a DataFrame that reads it back.
 

@@ -9,11 +9,11 @@ digest of its path), so two data sets never overwrite each other's outputs.
 from __future__ import annotations
 
 import hashlib
-import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.session import checkpoint_dir
+from tillsight.session import checkpoint_dir, resolved
 
 OUTPUT_DIR_CONF = "spark.tillsight.output.dir"
 
@@ -28,10 +28,15 @@ def output_root(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, source: str, kind: str) -> str:
     """Folder of the outputs of ``kind`` computed from the data folder ``source``."""
-    digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:16]
+    digest = hashlib.sha1(resolved(source).encode("utf-8")).hexdigest()[:16]
     return f"{output_root(spark)}/{kind}/{digest}"
 
 
+def build_folder(spark: SparkSession, source: str, kind: str) -> str:
+    """A new folder for one build of ``kind``, so that a rebuild never replaces files that a frame still reads."""
+    return f"{output_folder(spark, source, kind)}/{uuid.uuid4().hex}"
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``df`` and return a reader of the written copy.
 
