@@ -40,14 +40,15 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.mark = self.tokenizer.encode(";", add_special_tokens=False).ids
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)  # pieces that end a word, in files that mark them
+        self.ends[[i for piece, i in self.tokenizer.get_vocab().items() if piece.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {}
 
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
 
     def _learn(self, words: set[bytes]) -> None:
-        """Remember the ids of ``words``; those of letters only are encoded many at a time, between semicolons."""
+        """Remember the ids of ``words``; those of letters only are encoded many at a time."""
         if len(self.known) + len(words) > _KNOWN_WORDS:
             self.known.clear()
         plain, stems = [], {}
@@ -57,22 +58,21 @@ class WordTokenizer:
             stems[w] = stem
             if stem not in self.known:
                 text = stem.decode("utf-8", "surrogatepass")
-                if text.isalpha() and len(self.mark) == 1:
+                if text.isalpha() and self.ends.any():
                     plain.append(text)
                     self.known[stem] = b""
                 else:
-                    self.known[stem] = np.array(self._ids(text), self.dtype).tobytes()
+                    self.known[stem] = self._ids(text).tobytes()
         for at in range(0, len(plain), _WORDS_AT_ONCE):
             group = plain[at:at + _WORDS_AT_ONCE]
-            ids = np.array(self._ids(" ; ".join(group)), self.dtype)
-            for text, own in zip(group, np.split(ids, np.flatnonzero(ids == self.mark[0])), strict=True):
-                own = own[1:] if len(own) and own[0] == self.mark[0] else own
+            ids = self._ids(" ".join(group))
+            for text, own in zip(group, np.split(ids, np.flatnonzero(self.ends[ids]) + 1)[:-1], strict=True):
                 self.known[text.encode("utf-8", "surrogatepass")] = own.tobytes()
         for w, stem in stems.items():
             if w is not stem:
                 end = w[-1:]
                 if end not in self.known:
-                    self.known[end] = np.array(self._ids(end.decode()), self.dtype).tobytes()
+                    self.known[end] = self._ids(end.decode()).tobytes()
                 self.known[w] = self.known[stem] + self.known[end]
 
     def encode(self, text: str | None) -> bytes:
