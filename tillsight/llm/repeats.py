@@ -121,7 +121,8 @@ def repeated_spans(docs: DataFrame, text_col: str = "text", length: int = LENGTH
                                 "anchor": at, "first": first, "last": last, "hash": h})
 
     anchors = store(texts.mapInPandas(find, "k1 long, k2 long, anchor long, first long, last long, hash long"))
-    twice = anchors.groupBy("hash").count().where("count > 1").select("hash")
+    # Written, so that both sides of the join are shuffled for it alone and a frequent anchor's rows can be split.
+    twice = store(anchors.groupBy("hash").count().where("count > 1").select("hash"))
     spots = anchors.join(twice, "hash").groupBy("k1", "k2").agg(F.collect_set(F.struct("anchor", "first", "last")).alias("spots"))
     open_texts = store(texts.join(spots, ["k1", "k2"]))
 
