@@ -8,7 +8,8 @@ final and its ids are handed out.
 
 Every best path runs through a boundary that no piece can cross, as before a space
 in most vocabularies. The text is cut there, and since words recur, the ids of the
-parts between such cuts are remembered.
+parts between such cuts are remembered. New parts shorter than the window are searched
+side by side, a boundary of all of them at a time.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 _KNOWN_PARTS = 400_000  # parts whose ids a Python worker remembers
 _LONG_PART = 64  # longer ones are not remembered
+_PARTS_AT_ONCE = 4096
+_TEXTS_AT_ONCE = 256
+_FACTOR = 0x9E3779B97F4A7C15
 
 
 class PieceVocabulary:
@@ -51,9 +55,21 @@ class PieceVocabulary:
                 self.data[i] = "⁇".encode()
         for b, i in self.byte_ids.items():
             self.data[i] = bytes([b])
+        # Piece hashes in order with scores and ids, and which first 20 bits they have.
+        self.weights = np.cumprod(np.full(self.longest, _FACTOR, np.uint64), dtype=np.uint64)
+        hashes = np.array([self._hash(p) for p in self.pieces], np.uint64)
+        order = np.argsort(hashes)
+        self.hashes = hashes[order]
+        self.scores, self.ids = (np.array([x[i] for x in self.pieces.values()], kind)[order] for i, kind in enumerate((np.float64, np.int32)))
+        self.starts = np.zeros(1 << 20, bool)
+        self.starts[self.hashes >> np.uint64(44)] = True
         self.parts = self._uncrossed()
         self.known: dict[str, bytes] = {}
 
+    def _hash(self, piece: str) -> int:
+        codes = np.array([ord(c) + 1 for c in reversed(piece)], np.uint64)
+        return int((codes * self.weights[:len(codes)]).sum(dtype=np.uint64))
+
     def _uncrossed(self) -> re.Pattern:
         """Matches the parts of a text between boundaries that no piece crosses.
 
@@ -64,8 +80,8 @@ class PieceVocabulary:
             return re.compile("(?s).+")
         alone = "".join(c for c in "\n\r\t" if not any(c in p for p in self.pieces))
         joined = re.escape("".join(sorted({c for p in self.pieces for c in re.findall(r"(.)(?=[.,])", p)} | {SPACE})))
-        word = rf"{SPACE}*[^\W\d_]+(?<![{joined}])(?=[.,])|"
-        return re.compile(f"{word}{SPACE}*[^{SPACE}{alone}]+|{SPACE}+" + f"|[{alone}]" * bool(alone))
+        word = rf"[^\W\d_]++(?<![{joined}])(?=[.,])"
+        return re.compile(f"{SPACE}*+(?:{word}|[^{SPACE}{alone}]++)|{SPACE}++" + f"|[{alone}]" * bool(alone))
 
     def _committed(self, text: str) -> Iterator[tuple[int, int, int]]:
         """(start, end, id) of the best pieces of ``text`` in order, each as soon as it is final; id -1: unknown."""
@@ -114,26 +130,58 @@ class PieceVocabulary:
                 ids.append(self.unknown)
         return ids
 
-    def encode(self, text: str | None) -> np.ndarray:
-        """Ids of ``text``; null and empty texts have none."""
-        if not text:
-            return np.zeros(0, np.int32)
-        parts = self.parts.findall(self.normalize(text))
-        try:
-            data = b"".join(map(self.known.__getitem__, parts))
-        except KeyError:
-            data = b"".join(map(self._remembered, parts))
-        return np.frombuffer(data, np.int32)
-
-    def _remembered(self, part: str) -> bytes:
-        ids = self.known.get(part)
-        if ids is None:
-            ids = np.array(self._part(part), np.int32).tobytes()
-            if len(part) <= _LONG_PART:
-                if len(self.known) >= _KNOWN_PARTS:
-                    self.known.clear()
-                self.known[part] = ids
-        return ids
+    def _side_by_side(self, parts: list[str]) -> Iterator[bytes]:
+        """Ids of each of ``parts``, the last of which is the longest; the same as those of ``_part``."""
+        n, size = len(parts), len(parts[-1])
+        codes = np.frombuffer("".join(p.ljust(size, "\0") for p in parts).encode("utf-32-le", "surrogatepass"), "<u4")
+        codes = np.ascontiguousarray(codes.reshape(n, size).T).astype(np.uint64) + np.uint64(1)
+        best, piece, step = np.zeros((size + 1, n)), np.full((size + 1, n), -1, np.int32), np.ones((size + 1, n), np.int64)
+        for end in range(1, size + 1):
+            best[end], h, known = -np.inf, np.zeros(n, np.uint64), np.zeros(n, bool)
+            for length in range(1, min(end, self.longest) + 1):
+                h += codes[end - length] * self.weights[length - 1]
+                row = np.flatnonzero(self.starts[h >> np.uint64(44)])
+                at = np.minimum(np.searchsorted(self.hashes, h[row]), len(self.hashes) - 1)
+                score = best[end - length, row] + self.scores[at]
+                # Among equals the longest last piece.
+                good = (self.hashes[at] == h[row]) & (score >= best[end, row])
+                row, at = row[good], at[good]
+                best[end, row], piece[end, row], step[end, row] = score[good], self.ids[at], length
+                if length == 1:
+                    known[row] = True
+            score = best[end - 1] + self.unknown_score
+            row = np.flatnonzero(~known & (score > best[end]))
+            best[end, row], piece[end, row], step[end, row] = score[row], -1, 1
+        end, row, used = np.array([len(p) for p in parts]), np.arange(n), np.zeros((n, size + 1), bool)
+        while len(row):
+            used[row, end] = True
+            end = end - step[end, row]
+            row, end = row[end > 0], end[end > 0]
+        odd = (used & (piece.T < 0)).any(1)  # with unknown characters
+        ids, ends = piece.T[used].tobytes(), 4 * np.cumsum(used.sum(1))
+        for part, unknown, a, z in zip(parts, odd.tolist(), [0, *ends.tolist()], ends.tolist()):
+            yield np.array(self._part(part), np.int32).tobytes() if unknown else ids[a:z]
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """Ids of each text; null and empty texts have none."""
+        out: list[np.ndarray] = []
+        for at in range(0, len(texts), _TEXTS_AT_ONCE):
+            split = [self.parts.findall(self.normalize(t)) if t else [] for t in texts[at:at + _TEXTS_AT_ONCE]]
+            here = set().union(*split)
+            new = here.difference(self.known)
+            if len(self.known) + len(new) > _KNOWN_PARTS:
+                self.known.clear()
+                new = here
+            short = sorted((p for p in new if len(p) <= _LONG_PART), key=len)
+            for first in range(0, len(short), _PARTS_AT_ONCE):
+                group = short[first:first + _PARTS_AT_ONCE]
+                self.known.update(zip(group, self._side_by_side(group)))
+            long = {p: np.array(self._part(p), np.int32).tobytes() for p in new if len(p) > _LONG_PART}
+            self.known.update(long)
+            out += [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.int32) for parts in split]
+            for part in long:
+                del self.known[part]
+        return out
 
     def decode(self, ids: np.ndarray | None) -> str:
         """The text of ``ids``; bytes that are not UTF-8 become replacement characters."""
@@ -156,7 +204,7 @@ def encode(text: Column, path: str) -> Column:
     @F.pandas_udf("array<int>")
     def run(texts: pd.Series) -> pd.Series:
         v = vocabulary(path)
-        return pd.Series([v.encode(t) for t in texts], dtype=object)
+        return pd.Series(v.encode(texts.tolist()), dtype=object)
     return run(text)
 
 
