@@ -22,7 +22,7 @@ from tillsight.config import CHANNELS, DAYPARTS
 from tillsight.functions.calendar import daypart, month_abbr, time_parts, weekday_name, weekday_num, year_month
 from tillsight.functions.labels import label_key, standardize
 from tillsight.functions.numeric import erfc, money, pct, significant
-from tillsight.functions.resample import bootstrap_means, percentile_interval, poisson1, uniform01
+from tillsight.functions.resample import bootstrap_means, percentile_interval
 from tillsight.operators.cleaning import dedupe_on_key, discount_share, repeat_gaps, zip_is_valid
 from tillsight.operators.pos_import import exact_median, parse_time, spice_id
 from tillsight.session import with_contiguous_id
@@ -180,19 +180,22 @@ def test_spice_id_ignores_case_and_space(spark):
     assert got == [2, 5, None, None, None, 6]
 
 
-def test_poisson_weights_have_unit_mean_and_variance(spark):
-    u = uniform01(F.lit(11), F.col("id"))
-    stats = spark.range(200_000).select(poisson1(u).alias("w")).agg(
-        F.avg("w").alias("m"), F.var_pop("w").alias("v")).first()
-    assert abs(stats["m"] - 1.0) < 0.01
-    assert abs(stats["v"] - 1.0) < 0.02
+@pytest.mark.parametrize("n", [10, 10_000])
+def test_bootstrap_interval_is_near_the_exact_quantiles(spark, n):
+    rng = np.random.default_rng(n)
+    x = np.round(rng.gamma(4.0, 3.0, size=n), 1)
+    means = bootstrap_means(spark.createDataFrame([("g", float(v)) for v in x], "g string, x double"), ["g"], "x", draws=20_000, seed=5)
+    r = percentile_interval(means, ["g"]).first()
+    se = x.std() / n ** 0.5
+    want = np.quantile([rng.choice(x, n).mean() for _ in range(40_000)], [0.025, 0.975]) if n < 100 else x.mean() + np.array([-1.96, 1.96]) * se
+    assert np.abs(np.array([r["ci_low"], r["ci_high"]]) - want).max() < 0.1 * se
 
 
-def test_exact_bootstrap_is_a_resample_and_ignores_partitioning(spark):
+def test_bootstrap_is_a_resample_and_ignores_partitioning(spark):
     rows = [(g, i, float(v)) for g in ("a", "b") for i, v in enumerate([3, 9, 4, 4, 1, 12, 7][: 5 if g == "a" else 7])]
     df = spark.createDataFrame(rows, "g string, i int, x double")
-    one = bootstrap_means(df, ["g"], "x", ["i"], draws=200, seed=5)
-    many = bootstrap_means(df.repartition(5), ["g"], "x", ["i"], draws=200, seed=5)
+    one = bootstrap_means(df, ["g"], "x", draws=200, seed=5)
+    many = bootstrap_means(df.repartition(5), ["g"], "x", draws=200, seed=5)
     a = sorted((r["g"], r["draw"], r["mean"]) for r in one.collect())
     b = sorted((r["g"], r["draw"], r["mean"]) for r in many.collect())
     assert a == b

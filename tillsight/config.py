@@ -63,9 +63,9 @@ DEFAULT_COSTS = CostAssumptions()
 WAGE_GRID = [16, 18, 20, 22, 24, 26, 28]
 ATTENDANCE_GRID = [-30, -20, -10, 0, 10, 20]
 
-# Bootstrap settings.
-BOOTSTRAP_DRAWS = 5000
-BOOTSTRAP_DIFF_DRAWS = 2000
+# Bootstrap settings: with so many draws the ends of an interval are off by about 0.02 standard errors.
+BOOTSTRAP_DRAWS = 20_000
+BOOTSTRAP_DIFF_DRAWS = 20_000
 BOOTSTRAP_SEED = 42
 
 # Verdict labels.
