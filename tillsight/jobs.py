@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.operators import audit, pos_import
 from tillsight.operators.cleaning import CleanTables, clean
 from tillsight.config import DEFAULT_COSTS
-from tillsight.plans import bundles, insights, marts, refresh, reports, staffing, statistics
+from tillsight.plans import bundles, campaigns, insights, marts, refresh, reports, staffing, statistics
 from tillsight.sinks import exports
 from tillsight.streaming.channel_day import ChannelDaySalesStream, stream_state
 from tillsight.session import input_files, resolved
@@ -54,11 +54,6 @@ _POS: dict[tuple, pos_import.ImportedTables] = {}
 _POS_CLEAN: dict[tuple, CleanTables] = {}
 
 
-def _key(spark: SparkSession, base: str) -> tuple:
-    """Names a state of the input files: replaced, added or removed files make another key."""
-    return spark.sparkContext.applicationId, resolved(base), frozenset(input_files(spark, base).items())
-
-
 def pos_tables(spark: SparkSession, base: str) -> pos_import.ImportedTables:
     """Raw tables imported from the point-of-sale export of ``base``, written once per application."""
     key = _key(spark, base)
@@ -356,6 +351,16 @@ def late_night_economics(spark: SparkSession, base: str) -> DataFrame:
     return staffing.late_night_economics(clean_orders(spark, base))
 
 
+# ---------------------------------------------------------------- campaigns
+
+def basket_affinity(spark: SparkSession, base: str) -> DataFrame:
+    return campaigns.basket_affinity(clean_order_items(spark, base))
+
+
+def come_back_offers(spark: SparkSession, base: str) -> DataFrame:
+    return campaigns.come_back_offers(clean_orders(spark, base), clean_customers(spark, base))
+
+
 # ---------------------------------------------------------------- statistics
 
 def weekday_breakeven(spark: SparkSession, base: str) -> DataFrame:
