@@ -548,7 +548,7 @@ def refresh_stages(spark: SparkSession, base: str) -> list:
         ("reports", stage(revenue_by_channel_month, channel_scorecard, event_roi, top_items_by_profit,
                           category_profitability, spice_by_channel, spice_by_daypart, customer_retention,
                           cohort_retention, peak_hour_heatmap, month_over_month, prep_vs_volume,
-                          daypart_by_channel, loyalty_value, dow_by_channel)),
+                          daypart_by_channel, loyalty_value, dow_by_channel, basket_affinity, come_back_offers)),
         ("marts", stage(fact_month_channel, fact_hour, fact_heat, fact_dow, fact_item, fact_spice, fact_customer,
                         dimension_codes, kpis_selection, trend_by_channel, channel_mix_month, top_items_selection,
                         spice_mix_selection, hourly_selection, dow_selection, heatmap_selection,
