@@ -9,8 +9,11 @@ into an offset in one endless stream. Second pass: cut the stream every
 from __future__ import annotations
 
 import os
+import re
+import string
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, filterfalse
 
 import numpy as np
 import pandas as pd
@@ -24,6 +27,9 @@ END_ID = 2
 LENGTH = 4096
 _KNOWN_WORDS = 600_000  # words whose ids a Python worker remembers
 _WORDS_AT_ONCE = 256
+_BYTES_AT_ONCE = 1 << 20
+_SIGNS = string.punctuation.encode()
+_SPACE = re.compile(rb"\s")
 
 
 class WordTokenizer:
@@ -44,51 +50,68 @@ class WordTokenizer:
         self.ends[[i for piece, i in self.tokenizer.get_vocab().items() if piece.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {}
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
+    def _ids(self, text: bytes) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, self.dtype)
 
     def _learn(self, words: set[bytes]) -> None:
         """Remember the ids of ``words``; those of letters only are encoded many at a time."""
-        if len(self.known) + len(words) > _KNOWN_WORDS:
-            self.known.clear()
-        plain, stems = [], {}
+        plain, signed = set(), []
         for w in words:
-            # A full stop or comma after a letter is always a token of its own.
-            stem = w[:-1] if w[-1:] in (b".", b",") and w[-2:-1].isalpha() else w
-            stems[w] = stem
-            if stem not in self.known:
-                text = stem.decode("utf-8", "surrogatepass")
-                if text.isalpha() and self.ends.any():
-                    plain.append(text)
-                    self.known[stem] = b""
-                else:
-                    self.known[stem] = self._ids(text).tobytes()
+            stem = w.rstrip(_SIGNS)  # signs after a letter are always tokens of their own
+            if stem.isalpha() or stem.decode().isalpha():
+                plain.add(stem)
+                if len(stem) < len(w):
+                    signed.append((w, stem, w[len(stem):]))
+            else:
+                self.known[w] = self._ids(w).tobytes()
+        plain = list(plain.difference(self.known))
         for at in range(0, len(plain), _WORDS_AT_ONCE):
             group = plain[at:at + _WORDS_AT_ONCE]
-            ids = self._ids(" ".join(group))
-            for text, own in zip(group, np.split(ids, np.flatnonzero(self.ends[ids]) + 1)[:-1], strict=True):
-                self.known[text.encode("utf-8", "surrogatepass")] = own.tobytes()
-        for w, stem in stems.items():
-            if w is not stem:
-                end = w[-1:]
-                if end not in self.known:
-                    self.known[end] = self._ids(end.decode()).tobytes()
-                self.known[w] = self.known[stem] + self.known[end]
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids of ``text`` as the bytes of an array of ``self.dtype``."""
-        data = (text or "").encode("utf-8", "surrogatepass")
-        words = (data if b"<|" in data else data.lower()).split()  # the file lower-cases all but its special tokens
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            out = []
-            for at in range(0, len(words), _KNOWN_WORDS // 4):  # a text may have more words than are remembered
-                part = words[at:at + _KNOWN_WORDS // 4]
-                if new := set(part).difference(self.known):
-                    self._learn(new | set(part) if len(self.known) + 2 * len(new) > _KNOWN_WORDS else new)
-                out.append(b"".join(map(self.known.__getitem__, part)))
-            return b"".join(out)
+            ids = self._ids(b" ".join(group))
+            data, cuts = ids.tobytes(), ((np.flatnonzero(self.ends[ids]) + 1) * self.dtype.itemsize).tolist()
+            if len(cuts) == len(group):
+                self.known.update(zip(group, map(data.__getitem__, map(slice, [0, *cuts], cuts))))
+            else:  # lower-casing took a word apart, or the file marks no ends
+                self.known.update((w, self._ids(w).tobytes()) for w in group)
+        for w, stem, signs in signed:
+            if signs not in self.known:
+                self.known[signs] = self._ids(signs).tobytes()
+            self.known[w] = self.known[stem] + self.known[signs]
+
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+        """The ids of each text as the bytes of an array of ``self.dtype``; null counts as empty."""
+        out: list[list[bytes]] = []
+        for run in _runs(texts):
+            # The file lower-cases all but its special tokens.
+            split = [(data if b"<|" in data else data.lower()).split() for _, data in run]
+            new = set(filterfalse(self.known.__contains__, chain.from_iterable(split)))
+            if len(self.known) + 2 * len(new) > _KNOWN_WORDS:
+                self.known.clear()
+                new = set(chain.from_iterable(split))
+            self._learn(new)
+            for (i, _), words in zip(run, split):
+                if i == len(out):
+                    out.append([])
+                out[i].append(b"".join(map(self.known.__getitem__, words)))
+        return [b"".join(parts) for parts in out]
+
+
+def _runs(texts: Iterable[str | None]) -> Iterator[list[tuple[int, bytes]]]:
+    """Texts with their numbers, in runs of about ``_BYTES_AT_ONCE``; longer texts come in parts cut at white space."""
+    run, size = [], 0
+    for i, text in enumerate(texts):
+        data, at = (text or "").encode(), 0
+        while at == 0 or at < len(data):
+            space = _SPACE.search(data, at + _BYTES_AT_ONCE)
+            end = space.end() if space else len(data)
+            run.append((i, data[at:end]))
+            size += end - at
+            at = max(end, 1)
+            if size >= _BYTES_AT_ONCE:
+                yield run
+                run, size = [], 0
+    if run:
+        yield run
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}
@@ -111,7 +134,7 @@ def token_stream(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
         words, part, at = word_tokenizer(tokenizer), TaskContext.get().partitionId(), 0
         end = np.array([end_id], words.dtype).tobytes()
         for b in batches:
-            ids = [words.encode(t) + end for t in b["text"]]
+            ids = [x + end for x in words.encode(b["text"])]
             n = np.array([len(x) // words.dtype.itemsize for x in ids], np.int64)
             begin = at + np.cumsum(n) - n
             at += int(n.sum())
