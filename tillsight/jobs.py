@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.operators import audit, pos_import
 from tillsight.operators.cleaning import CleanTables, clean
 from tillsight.config import DEFAULT_COSTS
-from tillsight.plans import bundles, campaigns, insights, marts, refresh, reports, staffing, statistics
-from tillsight.sinks import exports
+from tillsight.plans import attendance, bundles, campaigns, insights, marts, refresh, registers, reports, staffing, statistics
+from tillsight.sinks import catalogue, exports
 from tillsight.streaming.channel_day import ChannelDaySalesStream, stream_state
 from tillsight.session import input_files, resolved
 from tillsight.sinks.tables import build_folder, output_folder
@@ -361,6 +361,24 @@ def come_back_offers(spark: SparkSession, base: str) -> DataFrame:
     return campaigns.come_back_offers(clean_orders(spark, base), clean_customers(spark, base))
 
 
+# ---------------------------------------------------------------- event attendance and registers
+
+def attendance_response(spark: SparkSession, base: str) -> DataFrame:
+    """How orders, revenue and profit of event days follow booked attendance."""
+    return attendance.attendance_response(clean_orders(spark, base), read_table(spark, base, "event_attendance"))
+
+
+def event_prep_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Orders and prep time to expect per hour of the booked event days to come."""
+    return attendance.event_prep_forecast(clean_orders(spark, base), read_table(spark, base, "event_attendance"))
+
+
+def register_cash_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Counted against expected cash of every register and day."""
+    return registers.register_cash_reconciliation(clean_orders(spark, base), read_table(spark, base, "order_registers"),
+                                                  read_table(spark, base, "register_counts"))
+
+
 # ---------------------------------------------------------------- statistics
 
 def weekday_breakeven(spark: SparkSession, base: str) -> DataFrame:
@@ -500,6 +518,11 @@ def export_clean_csv(spark: SparkSession, base: str) -> DataFrame:
                                   output_folder(spark, base, "csv"))
 
 
+def publish_clean_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the clean tables in the catalogue; rows and revenue of each table and month."""
+    return catalogue.publish_clean_tables(clean_tables(spark, base), build_folder(spark, base, "published"))
+
+
 def sensitivity_summary(spark: SparkSession, base: str) -> DataFrame:
     """One nested document of the scenario inputs and every sensitivity table."""
     roi = event_roi(spark, base).select("event_name", "gross_profit", "booth_fee", "staff_count", "event_days")

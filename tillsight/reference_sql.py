@@ -1,6 +1,6 @@
 """Reference SQL: independent statements of what some queries return.
 
-Each ``.sql`` file beside a query's code (in operators, plans or streaming) is
+Each ``.sql`` file beside a query's code (in operators, plans, sinks or streaming) is
 one SELECT over the input tables (as views under their own names) and, where it
 says so, over the clean tables. This module composes a statement with the SQL of every clean table it reads, so the
 result runs as one query on any SQL engine with DuckDB's dialect. Tests run the
@@ -19,7 +19,7 @@ CLEAN_TABLES = ["pos_import_orders", "clean_order_items", "clean_orders", "clean
 
 
 def _files() -> dict[str, Path]:
-    return {p.stem: p for folder in ("operators", "plans", "streaming") for p in sorted((_HERE / folder).glob("*.sql"))}
+    return {p.stem: p for folder in ("operators", "plans", "sinks", "streaming") for p in sorted((_HERE / folder).glob("*.sql"))}
 
 
 def _needs(sql: str, name: str) -> bool:

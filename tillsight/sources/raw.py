@@ -38,6 +38,12 @@ RAW_SCHEMAS: dict[str, list[tuple[str, str]]] = {
         ("booth_fee", "int"), ("staff_count", "int"), ("city", "string"),
     ],
     "item_costs": [("item_name", "string"), ("unit_food_cost", "decimal(18,2)")],
+    "event_attendance": [("event_name", "string"), ("event_date", "date"), ("booked_attendance", "int")],
+    "order_registers": [("order_id", "string"), ("register_id", "string")],
+    "register_counts": [
+        ("register_id", "string"), ("business_date", "date"), ("opening_float", "decimal(18,2)"),
+        ("paid_out", "decimal(18,2)"), ("counted_cash", "decimal(18,2)"),
+    ],
 }
 
 
