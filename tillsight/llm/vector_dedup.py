@@ -1,10 +1,11 @@
 """Near-duplicate embeddings: spherical k-means cells, cosine products within cells, one vector kept per group.
 
 Every vector lives in the cell of its nearest centre and is compared with all vectors
-there. It also visits each other cell in which a linked vector may live. If a vector
-has cosine s with a neighbour, its product with the neighbour's centre is expected to
-be near s times the neighbour's own; ``reach`` standard deviations below that are
-allowed for. With ``reach`` infinite every cell is visited and nothing can be missed.
+there. Of two linked vectors in different cells, one visits the other's cell. The plane
+halfway between the two centres parts them, so neither is farther from it than the angle
+between the two: a vector visits the cells behind all planes that near, and no link is
+missed. Which of two cells sends its vectors to the other depends on their numbers alone,
+so each pair is compared once.
 
 Equal vectors are compared once, however many there are. From a block of products go
 out the number of links of each vector and a spanning forest of the links, never all pairs.
@@ -24,7 +25,7 @@ from tillsight.llm.tables import store
 from tillsight.llm.vectors import BLOCK, Block, in_blocks, matrix, packed, unit, usable
 
 SIMILARITY = 0.9
-REACH = 4.0
+REACH = 1.0
 FIT_ON = 20_000  # vectors that the centres are fitted on
 PER_CELL = 4096
 MOST_CELLS = 8192
@@ -70,7 +71,8 @@ def near_duplicates(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "
 
     Returns one row per input row: ``vec_id``, ``n_links`` (other vectors linked directly),
     ``component_id`` (smallest id reachable over links) and ``kept`` (it is its own
-    component_id). Vectors that can't be compared (see ``usable``) link with nothing. Rows
+    component_id). ``reach`` times the distance at which links across a plane can still occur
+    is searched: less than 1 may miss links. Vectors that can't be compared (see ``usable``) link with nothing. Rows
     that repeat an id are vectors of their own, which share a name. An empty table gives no rows.
     """
     spark = rows.sparkSession
@@ -80,38 +82,42 @@ def near_duplicates(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "
     total = distinct.count()
     sample = distinct.orderBy("k1", "k2").limit(fit_on).select("vector").toPandas()["vector"]
     middle = centres(unit(matrix(sample)), max(1, min(MOST_CELLS, total // per_cell))) if total else np.zeros((1, 1))
-    products = unit(matrix(sample)) @ middle.T if total else np.zeros((1, 1))
-    slack = reach * np.sqrt(1 - similarity**2) * (products.std() if len(middle) > 1 else 0.0)
+    farthest = reach * np.sqrt(1 - max(similarity, 0.0) ** 2)
     sent = spark.sparkContext.broadcast(middle)
 
-    def place(visits: bool):
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for b in batches:
-                if not len(b):
-                    continue
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            if len(b):
                 x = unit(matrix(b["vector"]))
-                near = x @ sent.value.T
-                best = near.argmax(1)
-                if visits:
-                    fits = near >= similarity**2 * near.max(1, keepdims=True) - slack
-                    fits[np.arange(len(b)), best] = True
-                    row, cell = np.nonzero(fits)
-                else:
-                    row, cell = np.arange(len(b)), best
-                data = np.array(packed(x), object)
-                yield pd.DataFrame({"cell": cell, "id": b["id"].to_numpy()[row], "weight": b["weight"].to_numpy()[row], "data": data[row]})
-        return distinct.select("id", "weight", "vector").mapInPandas(run, "cell int, id long, weight long, data binary")
+                yield pd.DataFrame({"cell": (x @ sent.value.T).argmax(1), "id": b["id"], "weight": b["weight"], "data": packed(x)})
+
+    def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cells = np.arange(len(sent.value))
+        for b in batches:
+            for at in range(0, len(b), 512):
+                part = b.iloc[at:at + 512]
+                home = part["cell"].to_numpy()[:, None]
+                near = matrix(part["data"]) @ sent.value.T
+                apart = np.sqrt(np.maximum(2 - 2 * sent.value[home[:, 0]] @ sent.value.T, 1e-12))
+                fits = np.take_along_axis(near, home, 1) - near <= farthest * apart + 1e-6
+                fits &= (home < cells) ^ ((home + cells) % 2 == 1)  # true for one of the two directions, evenly spread
+                row, cell = np.nonzero(fits | (home == cells))
+                yield part.iloc[row].assign(away=cell != home[row, 0], cell=cell)
+
+    # Written, so that both sides of the comparison agree on where a vector lives.
+    placed = store(distinct.select("id", "weight", "vector").mapInPandas(place, "cell int, id long, weight long, data binary"))
 
     # A cell with many vectors is cut into blocks, each of which sees all that visit the cell.
-    home = place(False)
-    sizes = home.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    home = home.join(F.broadcast(sizes), "cell").select("cell", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), "id", "weight", "data")
-    guests = place(True).join(F.broadcast(sizes), "cell").select(
-        "cell", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "id", "weight", "data")
+    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    home = placed.join(F.broadcast(sizes), "cell").select(
+        "cell", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), "id", "weight", "data", F.lit(False).alias("away"))
+    guests = placed.mapInPandas(visit, "cell int, id long, weight long, data binary, away boolean").join(F.broadcast(sizes), "cell").select(
+        "cell", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "id", "weight", "data", "away")
 
     def link(block: Block, passing: Iterator[Block]) -> pd.DataFrame:
         own, x = block
-        ids, count, found = own["id"].to_numpy(), own["weight"].to_numpy() - 1, []
+        ids, weight, found = own["id"].to_numpy(), own["weight"].to_numpy(), []
+        count = weight - 1
         for other, y in passing:
             near = x @ y.T >= similarity
             names = other["id"].to_numpy()
@@ -120,11 +126,14 @@ def near_duplicates(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "
                 count = count + near @ other["weight"].to_numpy()
                 a, b = forest(near)
                 found.append(pd.DataFrame({"u": ids[a], "v": names[b], "n": 0}))
+                theirs = np.where(other["away"].to_numpy(bool), weight @ near, 0)  # counted here, since these don't see the pair at home
+                found.append(pd.DataFrame({"u": names, "v": names, "n": theirs})[theirs > 0])
         return pd.concat([pd.DataFrame({"u": ids, "v": ids, "n": count}), *found])
 
     links = store(in_blocks(home, guests, ["cell", "block"], link, "u long, v long, n long"))
     groups = components(links.select("u", "v"))
-    named = distinct.select("k1", "k2", "id").join(links.where("u = v").select(F.col("u").alias("id"), F.col("n").alias("n_links")), "id")
+    counts = links.where("u = v").groupBy(F.col("u").alias("id")).agg(F.sum("n").alias("n_links"))
+    named = distinct.select("k1", "k2", "id").join(counts, "id")
     named = named.join(groups.withColumnRenamed("node", "id"), "id", "left").select("k1", "k2", "n_links", F.coalesce("component", "id").alias("component_id"))
     same = rows.select(F.col(id_col).alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector")).select("vec_id", *keys)
     out = same.join(named, ["k1", "k2"], "left")
