@@ -134,13 +134,13 @@ def search(rows: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id
     """The ``k`` nearest other rows, by Euclidean distance, of each row for which ``is_query`` holds.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the distance in double
-    precision; ties go to the smaller id. Fewer rows than ``k`` give them all. Vectors that can't be
+    precision; ties go to the smaller id. Repeated rows count once. Fewer rows than ``k`` give them all. Vectors that can't be
     compared (see ``usable``) take no part. With ``exact`` false only the curves' own windows
     are searched. Ids must be whole numbers that name a vector; an empty table gives no rows.
     """
     spark = rows.sparkSession
     asked = rows.where(is_query).select(F.col(id_col).alias("id")).distinct()
-    known = store(usable(rows, id_col, vector_col))
+    known = store(usable(rows, id_col, vector_col).distinct())  # copies of a row would take several of the k places
     total = known.count()
     if not total:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
