@@ -14,6 +14,9 @@ from tillsight.llm import jobs, packing, quality, repeats, secrets, simhash
 from tillsight.llm.tables import read, store
 
 
+REPEATED_WORDS = 51  # a passage of over 50 words is long, also if it has few bytes
+
+
 def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
     """``docs`` with its number of characters brought up to date, in the order of ``columns``."""
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(columns)
@@ -31,8 +34,8 @@ def keep_one(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that occur more than once out of the texts; a text may end up empty."""
-    cut = repeats.without_repeats(docs, whole_characters=True)
+    """Cut long passages that occur more than once out of the texts; a text may end up empty."""
+    cut = repeats.without_repeats(docs, whole_characters=True, words=REPEATED_WORDS)
     return _with_text(cut.withColumn("text", F.col("kept.data").cast("string")), docs.columns)
 
 

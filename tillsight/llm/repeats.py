@@ -19,8 +19,9 @@ equal strings always share, and each bucket is sorted on its own:
 
 from __future__ import annotations
 
+import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -34,6 +35,7 @@ from tillsight.llm.tables import store, text_key
 LENGTH = 400
 ANCHOR = 100  # bytes of an anchor
 PERIOD = 50  # bytes between two samples
+WORD = 4  # bytes that stand for a word where words are compared
 _AT_ONCE = (1 << 16) - 1024  # windows looked at together
 _SAMPLES_AT_ONCE = 50_000
 _FACTOR = 0x9E3779B97F4A7C15
@@ -88,6 +90,11 @@ def _bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
+def _words(text: str | None) -> bytes:
+    """``WORD`` bytes of hash for each word, so that equal runs of words are equal strings of one length."""
+    return b"".join(map(xxhash.xxh32_digest, _bytes(text).split()))
+
+
 def _samples(text: bytes, spots: list, length: int) -> Iterator[tuple]:
     """The samples beside each anchor, with the shifts that they serve and the bytes around what they rank."""
     core, rank = length - PERIOD + 1, struct.Struct("<qq").unpack
@@ -102,19 +109,22 @@ def _samples(text: bytes, spots: list, length: int) -> Iterator[tuple]:
             at += PERIOD
 
 
-def repeated_spans(docs: DataFrame, text_col: str = "text", length: int = LENGTH) -> DataFrame:
+def repeated_spans(docs: DataFrame, text_col: str = "text", length: int = LENGTH,
+                   content: Callable[[str | None], bytes] = _bytes, shortest: int | None = None) -> DataFrame:
     """Where texts hold strings of ``length`` bytes that begin at more than one place of the table.
 
     Returns ``k1`` and ``k2`` (see ``text_key``) of every distinct text that has such
     strings, and ``spans``, an array of their (start, end) in UTF-8 bytes, end exclusive;
     spans may overlap. Matches never cross rows. Null, empty and shorter texts have none.
+    ``content`` gives other bytes to compare in place of a text's own; texts of fewer than
+    ``shortest`` bytes (``length`` by default) can't hold such a string.
     """
-    texts = docs.select(*text_key(text_col), F.col(text_col).alias("text")).where(F.octet_length("text") >= length)
+    texts = docs.select(*text_key(text_col), F.col(text_col).alias("text")).where(F.octet_length("text") >= (shortest or length))
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         anchors = Anchors(length, min(ANCHOR, length))
         for b in batches:
-            found = [anchors.of(_bytes(t)) for t in b["text"]]
+            found = [anchors.of(content(t)) for t in b["text"]]
             n = [f.shape[1] for f in found]
             at, first, last, h = np.concatenate(found, axis=1)
             yield pd.DataFrame({"k1": np.repeat(b["k1"].to_numpy(), n), "k2": np.repeat(b["k2"].to_numpy(), n),
@@ -129,7 +139,7 @@ def repeated_spans(docs: DataFrame, text_col: str = "text", length: int = LENGTH
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = ["k1", "k2", "at", "near", "far", "r1", "r2", "before", "after"]
         for b in batches:
-            rows = ((k1, k2, *row) for k1, k2, text, own in b.itertuples(index=False, name=None) for row in _samples(_bytes(text), own, length))
+            rows = ((k1, k2, *row) for k1, k2, text, own in b.itertuples(index=False, name=None) for row in _samples(content(text), own, length))
             while part := list(islice(rows, _SAMPLES_AT_ONCE)):
                 yield pd.DataFrame(dict(zip(names, zip(*part))))
 
@@ -163,6 +173,12 @@ def merged(spans: list) -> list[tuple[int, int]]:
     return out
 
 
+def _word_spans(data: bytes, spans: list) -> list[dict]:
+    """Where the words lie that ``spans`` cover in the bytes of ``_words``."""
+    at = [m.span() for m in re.finditer(rb"\S+", data)]
+    return [{"start": at[-(-start // WORD)][0], "end": at[end // WORD - 1][1]} for start, end in merged(spans)]
+
+
 def _whole_characters(data: bytes, start: int, end: int) -> tuple[int, int]:
     """The span without the characters that it covers only in part."""
     while start < end and data[start] & 0xC0 == 0x80:
@@ -172,23 +188,32 @@ def _whole_characters(data: bytes, start: int, end: int) -> tuple[int, int]:
     return start, end
 
 
-def without_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
+def without_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH, whole_characters: bool = False,
+                    words: int | None = None) -> DataFrame:
     """``docs`` with a column ``kept``: what is left of each text and what was cut.
 
     ``kept`` has ``data`` (the remaining UTF-8 bytes), ``n_removed`` and ``n_spans``
     (maximal removed runs). Every byte covered by a string of ``length`` bytes that
     begins anywhere else too is removed, so all copies of a passage go, the first one
     included. With ``whole_characters`` those covered only in part stay, so that the rest is
-    text again. Null counts as empty; repeated rows are copies of each other.
+    text again. With ``words``, runs of that many words that begin anywhere else too are
+    removed as well, however short and whatever white space parts them. Null counts as empty; repeated rows are copies of each other.
     """
-    spans = repeated_spans(docs, text_col, length).select(F.col("k1").alias("_text_k1"), F.col("k2").alias("_text_k2"), F.col("spans").alias("_text_spans"))
+    spans = repeated_spans(docs, text_col, length)
+    if words:
+        runs = repeated_spans(docs, text_col, words * WORD, _words, shortest=2 * words - 1)
+        spans = spans.join(runs.withColumnRenamed("spans", "runs"), ["k1", "k2"], "full")
+    else:
+        spans = spans.withColumn("runs", F.lit(None).cast(spans.schema["spans"].dataType))
+    spans = spans.select(*(F.col(c).alias(f"_text_{c}") for c in ("k1", "k2", "spans", "runs")))
     keys = [k.alias(f"_text_{n}") for k, n in zip(text_key(text_col), ("k1", "k2"))]
 
     @F.pandas_udf("data binary, n_removed long, n_spans long")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    def cut(texts: pd.Series, spans: pd.Series, runs: pd.Series) -> pd.DataFrame:
         out = []
-        for text, own in zip(texts, spans):
-            data, gone = _bytes(text), merged(own) if own is not None else []
+        for text, own, run in zip(texts, spans, runs):
+            data = _bytes(text)
+            gone = merged([*(own if own is not None else []), *(_word_spans(data, run) if run is not None else [])])
             if whole_characters:
                 gone = [_whole_characters(data, *s) for s in gone]
             edges = [0, *(x for s in gone for x in s), len(data)]
@@ -196,4 +221,4 @@ def without_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGT
         return pd.DataFrame(out, columns=["data", "n_removed", "n_spans"])
 
     both = docs.select("*", *keys).join(spans, ["_text_k1", "_text_k2"], "left")
-    return both.withColumn("kept", cut(F.col(text_col), F.col("_text_spans"))).drop("_text_k1", "_text_k2", "_text_spans")
+    return both.withColumn("kept", cut(F.col(text_col), F.col("_text_spans"), F.col("_text_runs"))).drop(*spans.columns)
