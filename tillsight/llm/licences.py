@@ -4,12 +4,18 @@ Each line, and each paragraph of several lines, is normalised to lower-case word
 compared with templates of licence statements. Two sets of word pairs of sizes a and b
 have a Dice coefficient of at most 2 min(a, b) / (a + b), so only templates of a size
 near that of the line are compared at all.
+
+A statement may also stand among other words. Runs of words as long as a template are
+compared with it wherever they hold one of its key pairs: so many of its pairs that a
+similar run can't lack them all.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,11 +59,60 @@ def _pairs(unit: Column) -> Column:
     return F.transform(F.array(words), lambda w: F.when(F.size(w) > 1, F.array_distinct(pair(w))).otherwise(F.array().cast("array<string>")))[0]
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _key_pairs(pairs: list[str], similarity: float) -> list[str]:
+    """Pairs of which every set that is similar to ``pairs`` holds at least one; long ones, as they are rare elsewhere."""
+    shared = math.ceil(len(pairs) * similarity / (2 - similarity) - 1e-9)
+    return sorted(pairs, key=len, reverse=True)[:len(pairs) - shared + 1]
+
+
+def _runs(text: Column, similarity: float, templates: tuple) -> Column:
+    """Statements among other words of ``text``, the most similar first; they don't overlap."""
+    rows = [{"licence": name, "pairs": p, "n": len(p), "keys": _key_pairs(p, similarity), "long": len(re.findall(r"[^\W_]+", wording)) - 1}
+            for name, wording in templates if (p := _template_pairs(wording))]
+    known = F.from_json(F.lit(json.dumps(rows)), "array<struct<licence:string,pairs:array<string>,n:int,keys:array<string>,long:int>>")
+    keys = sorted({k for r in rows for k in r["keys"]})
+    match = "struct<similarity:double,licence:string,start:int,end:int>"
+
+    def best(pairs: Column, hit: Column, t: Column) -> Column:
+        def at(start: Column) -> Column:
+            run = F.slice(pairs, start, t["long"])
+            dice = 2 * F.size(F.array_intersect(t["pairs"], run)) / (t["n"] + F.size(F.array_distinct(run)))
+            return F.struct(dice.alias("similarity"), t["licence"].alias("licence"), start.alias("start"), (start + t["long"]).alias("end")).cast(match)
+        return F.array_max(F.transform(F.sequence(F.greatest(F.lit(1), hit - t["long"] + 1), hit), at))
+
+    def matches(pairs: Column) -> Column:
+        hits = F.filter(F.sequence(F.lit(1), F.size(pairs)), lambda i: F.array_contains(F.array(*map(F.lit, keys)), F.element_at(pairs, i)))
+        found = F.flatten(F.transform(hits, lambda h: F.transform(
+            F.filter(known, lambda t: F.array_contains(t["keys"], F.element_at(pairs, h))), lambda t: best(pairs, h, t))))
+        return F.sort_array(F.array_distinct(F.filter(found, lambda m: m["similarity"] >= similarity)), asc=False)
+
+    def apart(acc: Column, m: Column) -> Column:
+        return F.when(F.exists(acc, lambda o: (o["start"] <= m["end"]) & (m["start"] <= o["end"])), acc).otherwise(F.array_append(acc, m))
+
+    def search(pieces: Column) -> Column:
+        words = F.transform(pieces, lambda p: F.lower(F.regexp_replace(p, r"[^\p{L}\p{N}]+$", "")))
+        pairs = _let(words, lambda w: F.zip_with(F.slice(w, F.lit(1), F.size(w) - 1), F.slice(w, F.lit(2), F.size(w) - 1), lambda a, b: F.concat_ws(" ", a, b)))
+        chosen = F.aggregate(_let(pairs, matches), F.array().cast(f"array<{match}>"), apart)
+        return F.transform(chosen, lambda m: F.struct(m["similarity"].alias("similarity"), m["licence"].alias("licence"), F.rtrim(
+            F.array_join(F.slice(pieces, m["start"], m["end"] - m["start"] + 1), "")).alias("statement")))
+
+    gap = r"[^\p{L}\p{N}]+"
+    held = F.lower(text).rlike(rf"(?<![a-z0-9])(?:{'|'.join(k.replace(' ', gap) for k in keys)})")
+    pieces = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"), F.lit(0))
+    return F.when(held, _let(pieces, search)).otherwise(F.array().cast("array<struct<similarity:double,licence:string,statement:string>>"))
+
+
 def licence_statements(text: Column, similarity: float = SIMILARITY, templates: tuple = TEMPLATES) -> Column:
     """Statements in ``text``: an array of (similarity, licence, statement), empty for null and empty texts.
 
     A line or paragraph counts for its most similar template, at ``similarity`` or more;
-    among equally similar ones for the last licence name.
+    among equally similar ones for the last licence name. After these come the statements
+    that stand among other words in the rest of the text.
     """
     rows = [{"licence": name, "pairs": p, "n": len(p)} for name, wording in templates if (p := _template_pairs(wording))]
     known = F.from_json(F.lit(json.dumps(rows)), "array<struct<licence:string,pairs:array<string>,n:int>>")
@@ -77,7 +132,10 @@ def licence_statements(text: Column, similarity: float = SIMILARITY, templates:
     units = F.filter(F.concat(lines, paragraphs), lambda u: F.length(u) > 2 * least)
     sized = F.filter(F.transform(units, lambda u: F.struct(u.alias("text"), _pairs(u).alias("pairs"))),
                      lambda u: F.size(u["pairs"]).between(least, most))
-    return F.filter(F.transform(sized, compared), lambda m: m["similarity"] >= similarity)
+    whole = F.filter(F.transform(sized, compared), lambda m: m["similarity"] >= similarity)
+    # Paragraphs come last and are taken out first, as they may hold lines that are found too.
+    rest = lambda found: F.aggregate(F.reverse(found), t, lambda acc, m: F.replace(acc, m["statement"], F.lit("\n\n")))
+    return _let(whole, lambda found: F.concat(found, _let(rest(found), lambda r: _runs(r, similarity, templates))))
 
 
 def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
