@@ -89,7 +89,7 @@ def near_duplicates(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "
         for b in batches:
             if len(b):
                 x = unit(matrix(b["vector"]))
-                yield pd.DataFrame({"cell": (x @ sent.value.T).argmax(1), "id": b["id"], "weight": b["weight"], "data": packed(x)})
+                yield pd.DataFrame({"cell": (x @ sent.value.T).argmax(1), "id": b["id"], "k1": b["k1"], "weight": b["weight"], "data": packed(x)})
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cells = np.arange(len(sent.value))
@@ -105,36 +105,38 @@ def near_duplicates(rows: DataFrame, id_col: str = "vec_id", vector_col: str = "
                 yield part.iloc[row].assign(away=cell != home[row, 0], cell=cell)
 
     # Written, so that both sides of the comparison agree on where a vector lives.
-    placed = store(distinct.select("id", "weight", "vector").mapInPandas(place, "cell int, id long, weight long, data binary"))
+    placed = store(distinct.select("id", "k1", "weight", "vector").mapInPandas(place, "cell int, id long, k1 long, weight long, data binary"))
 
     # A cell with many vectors is cut into blocks, each of which sees all that visit the cell.
     sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     home = placed.join(F.broadcast(sizes), "cell").select(
-        "cell", F.pmod(F.xxhash64("id"), "blocks").cast("int").alias("block"), "id", "weight", "data", F.lit(False).alias("away"))
-    guests = placed.mapInPandas(visit, "cell int, id long, weight long, data binary, away boolean").join(F.broadcast(sizes), "cell").select(
-        "cell", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "id", "weight", "data", "away")
+        "cell", F.pmod(F.xxhash64("id", "k1"), "blocks").cast("int").alias("block"), "id", "k1", "weight", "data", F.lit(False).alias("away"))
+    guests = placed.mapInPandas(visit, "cell int, id long, k1 long, weight long, data binary, away boolean").join(F.broadcast(sizes), "cell").select(
+        "cell", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "id", "k1", "weight", "data", "away")
 
     def link(block: Block, passing: Iterator[Block]) -> pd.DataFrame:
         own, x = block
-        ids, weight, found = own["id"].to_numpy(), own["weight"].to_numpy(), []
+        ids, keys, weight, found = own["id"].to_numpy(), own["k1"].to_numpy(), own["weight"].to_numpy(), []
         count = weight - 1
         for other, y in passing:
             near = x @ y.T >= similarity
-            names = other["id"].to_numpy()
-            near &= ids[:, None] != names[None, :]
+            names, marks = other["id"].to_numpy(), other["k1"].to_numpy()
+            near &= (ids[:, None] != names[None, :]) | (keys[:, None] != marks[None, :])
             if near.any():
                 count = count + near @ other["weight"].to_numpy()
                 a, b = forest(near)
-                found.append(pd.DataFrame({"u": ids[a], "v": names[b], "n": 0}))
+                found.append(pd.DataFrame({"u": ids[a], "uk": keys[a], "v": names[b], "vk": marks[b], "n": 0}))
                 theirs = np.where(other["away"].to_numpy(bool), weight @ near, 0)  # counted here, since these don't see the pair at home
-                found.append(pd.DataFrame({"u": names, "v": names, "n": theirs})[theirs > 0])
-        return pd.concat([pd.DataFrame({"u": ids, "v": ids, "n": count}), *found])
-
-    links = store(in_blocks(home, guests, ["cell", "block"], link, "u long, v long, n long"))
-    groups = components(links.select("u", "v"))
-    counts = links.where("u = v").groupBy(F.col("u").alias("id")).agg(F.sum("n").alias("n_links"))
-    named = distinct.select("k1", "k2", "id").join(counts, "id")
-    named = named.join(groups.withColumnRenamed("node", "id"), "id", "left").select("k1", "k2", "n_links", F.coalesce("component", "id").alias("component_id"))
+                found.append(pd.DataFrame({"u": names, "uk": marks, "v": names, "vk": marks, "n": theirs})[theirs > 0])
+        return pd.concat([pd.DataFrame({"u": ids, "uk": keys, "v": ids, "vk": keys, "n": count}), *found])
+
+    links = store(in_blocks(home, guests, ["cell", "block"], link, "u long, uk long, v long, vk long, n long"))
+    # Different vectors may share an id: a node is an id and a hash, and the smallest one has the smallest id.
+    node = lambda i, k: F.struct(F.col(i).alias("id"), F.col(k).alias("k1"))
+    groups = components(links.select(node("u", "uk").alias("u"), node("v", "vk").alias("v"))).select("node.*", F.col("component.id").alias("component"))
+    counts = links.where("u = v and uk = vk").groupBy(F.col("u").alias("id"), F.col("uk").alias("k1")).agg(F.sum("n").alias("n_links"))
+    named = distinct.select("k1", "k2", "id").join(counts, ["id", "k1"])
+    named = named.join(groups, ["id", "k1"], "left").select("k1", "k2", "n_links", F.coalesce("component", "id").alias("component_id"))
     same = rows.select(F.col(id_col).alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector")).select("vec_id", *keys)
     out = same.join(named, ["k1", "k2"], "left")
     return out.select("vec_id", F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
