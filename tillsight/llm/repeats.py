@@ -201,7 +201,9 @@ def without_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGT
     """
     spans = repeated_spans(docs, text_col, length)
     if words:
-        runs = repeated_spans(docs, text_col, words * WORD, _words, shortest=2 * words - 1)
+        # Each is written on its own, so that the driver never keeps track of the tasks of both searches at once.
+        spans = store(spans)
+        runs = store(repeated_spans(docs, text_col, words * WORD, _words, shortest=2 * words - 1))
         spans = spans.join(runs.withColumnRenamed("spans", "runs"), ["k1", "k2"], "full")
     else:
         spans = spans.withColumn("runs", F.lit(None).cast(spans.schema["spans"].dataType))
