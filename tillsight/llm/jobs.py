@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import licences, neighbours, packing, pieces, quality, repeats, secrets, simhash, vector_dedup
+from tillsight.llm import filter_audit, language, licences, neighbours, packing, pieces, quality, repeats, secrets, simhash, vector_dedup
 from tillsight.llm.tables import read
 
 
@@ -77,3 +77,16 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Number of links and near-duplicate group of every vector."""
     return vector_dedup.near_duplicates(read(spark, folder, "embeddings"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; a quarter of them is kept from learning, to measure on."""
+    docs = read(spark, folder, "documents").select("doc_id", "text", "lang")
+    kept_back = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    found = language.predict(docs.select("doc_id", "text"), language.fit(docs, ~kept_back))
+    return found.select("doc_id", kept_back.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in every order."""
+    return filter_audit.audit(read(spark, folder, "documents"), read(spark, folder, "labels"), filter_audit.text_filters(), copies="E")
