@@ -12,7 +12,7 @@ Labelled vectors and axes are sent to every task. Their size is bounded by
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from operator import eq
 
@@ -126,32 +126,41 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column, id_col: str = "doc_id
     Takes up to ``max_labelled`` rows, half of each label, in an order given by a hash of
     the id; term weights come from all rows. Labels other than 0 and 1 are left out.
     """
-    known = labels.where(learn & F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("label")).distinct()
-    halves = [known.where(F.col("label") == v).orderBy(F.xxhash64("_id"), "_id").limit(max_labelled // 2) for v in (0, 1)]
-    chosen = halves[0].unionByName(halves[1])
+    label = labels.where(learn & F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).distinct()
+    halves = [label.where(F.col("label") == v).orderBy(F.xxhash64("id"), "id").limit(max_labelled // 2) for v in (0, 1)]
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield pd.DataFrame({"id": b["id"].astype(str), "label": b["label"], "terms": [term_counts(t).tobytes() for t in b["text"]]})
+            yield b[["id", "label"]].assign(terms=[term_counts(t).tobytes() for t in b["text"]])
 
-    rows = docs.join(F.broadcast(chosen), docs[id_col] == chosen["_id"]).select(F.col("_id").alias("id"), "label", F.col(text_col).alias("text"))
-    sample = sorted(rows.mapInPandas(describe, "id string, label int, terms binary").collect())[: 2 * max_labelled]
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = texts.join(F.broadcast(halves[0].unionByName(halves[1])), "id").select(F.col("id").cast("string"), "label", "text")
+    sample = rows.mapInPandas(describe, "id string, label int, terms binary").groupBy("id", "label").agg(F.min("terms").alias("terms"))
     seen, n = document_frequencies(docs, text_col)
     weights = np.log((n + 1) / (seen + 1)).astype(np.float32) + 0.1
-    counts = np.array([np.frombuffer(r["terms"], np.float32) for r in sample], np.float32).reshape(-1, TERMS)
-    model = Model(weights, np.zeros((TERMS, AXES), np.float32), np.zeros((0, AXES), np.float32), np.array([r["label"] for r in sample], np.float64))
-    x = model._weighted(counts)
-    _, vectors = np.linalg.eigh(x.T @ x)
-    model.axes = np.ascontiguousarray(vectors[:, ::-1][:, :AXES])
-    model.vectors = model.place(counts)
-    return model
 
+    def learn_axes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = pd.concat([pd.DataFrame({"id": [], "label": [], "terms": []}), *batches]).sort_values(["id", "label"])
+        counts = np.frombuffer(b"".join(found["terms"]), np.float32).reshape(-1, TERMS)
+        model = Model(weights, np.zeros((TERMS, AXES), np.float32), np.zeros((0, AXES), np.float32), found["label"].to_numpy(np.float64))
+        x = model._weighted(counts)
+        _, vectors = np.linalg.eigh(x.T @ x)
+        model.axes = np.ascontiguousarray(vectors[:, ::-1][:, :AXES])
+        yield pd.DataFrame({"axes": [model.axes.tobytes()], "vectors": [model.place(counts).tobytes()], "labels": [model.labels.tobytes()]})
 
-def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
-    """``docs`` with a column ``score`` from 0 to 1: the higher, the likelier label 1.
+    # One task learns from the sample, whose size is bounded, so that the driver only holds the model.
+    learned = sample.repartition(1).mapInPandas(learn_axes, "axes binary, vectors binary, labels binary").first()
+    if learned is None:  # no labelled rows
+        return Model(weights, np.zeros((TERMS, AXES), np.float32), np.zeros((0, AXES), np.float32), np.zeros(0))
+    return Model(weights, np.frombuffer(learned["axes"], np.float32).reshape(TERMS, AXES),
+                 np.frombuffer(learned["vectors"], np.float32).reshape(-1, AXES), np.frombuffer(learned["labels"], np.float64))
+
+
+def scorer(docs: DataFrame, model: Model) -> Callable[[Column | str], Column]:
+    """A function from a column of texts in ``docs`` to their scores, from 0 to 1: the higher, the likelier label 1.
 
     Null, empty and very short texts have no terms and get the mean of the labels; equal texts
-    get equal scores. An empty table stays empty.
+    get equal scores.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -159,4 +168,9 @@ def score(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     def run(texts: pd.Series) -> pd.Series:
         return pd.Series(np.concatenate([sent.value.score(b) for b in _blocks(texts)]) if len(texts) else [], dtype=float)
 
-    return docs.withColumn("score", run(F.col(text_col)))
+    return run
+
+
+def score(docs: DataFrame, model: Model, text_col: str = "text", out_col: str = "score") -> DataFrame:
+    """``docs`` with the score of every text in column ``out_col``, which replaces one of that name. An empty table stays empty."""
+    return docs.withColumn(out_col, scorer(docs, model)(F.col(text_col)))
