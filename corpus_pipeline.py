@@ -25,7 +25,7 @@ def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
 def accept(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents of low quality."""
     model = jobs.quality_model(docs, read(spark, folder, "labels"))
-    return quality.score(docs, model).where(F.col("score") >= quality.ACCEPT).select(docs.columns)
+    return docs.where(quality.scorer(docs, model)("text") >= quality.ACCEPT)
 
 
 def keep_one(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
