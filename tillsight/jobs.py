@@ -8,13 +8,14 @@ reports over them.
 from __future__ import annotations
 
 import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import audit, pos_import
 from tillsight.operators.cleaning import CleanTables, clean
 from tillsight.config import DEFAULT_COSTS
-from tillsight.plans import attendance, bundles, campaigns, insights, marts, refresh, registers, reports, staffing, statistics
+from tillsight.plans import attendance, bundles, campaigns, insights, marts, monthly, refresh, registers, reports, staffing, statistics
 from tillsight.sinks import catalogue, exports
 from tillsight.streaming.channel_day import ChannelDaySalesStream, stream_state
 from tillsight.session import input_files, resolved
@@ -30,8 +31,22 @@ def _key(spark: SparkSession, base: str) -> tuple:
     return spark.sparkContext.applicationId, resolved(base), frozenset(input_files(spark, base).items())
 
 
+class Prepared(str):
+    """A folder of input tables with clean tables that are already at hand; jobs take it like any other folder."""
+
+    tables: CleanTables
+
+    @classmethod
+    def of(cls, base: str, tables: CleanTables) -> Prepared:
+        folder = cls(base)
+        folder.tables = tables
+        return folder
+
+
 def clean_tables(spark: SparkSession, base: str) -> CleanTables:
     """Clean tables of ``base``, built once per Spark application and again when an input file has changed."""
+    if isinstance(base, Prepared):
+        return base.tables
     key = _key(spark, base)
     with _LOCK:
         ct = _CLEAN.get(key)
@@ -556,44 +571,60 @@ def dashboard_payload(spark: SparkSession, base: str) -> DataFrame:
     return exports.write_payload(dashboard_parts(spark, base), output_folder(spark, base, "dashboard"))
 
 
-def refresh_stages(spark: SparkSession, base: str) -> list:
-    """The outputs of a full refresh, stage by stage, each as (name, builder)."""
-    def run(fn):
-        return lambda: fn(spark, base)
-
-    def stage(*fns):
-        return [(f.__name__, run(f)) for f in fns]
-
+def refresh_jobs() -> list[tuple[str, list[Callable[[SparkSession, str], DataFrame]]]]:
+    """The jobs whose results a full refresh writes, stage by stage."""
     return [
-        ("clean", stage(clean_orders, clean_order_items, clean_customers, clean_events, cleaning_log,
-                        data_quality_checks, order_line_enrichment, price_mismatch_lines,
-                        first_order_date_disagreements)),
-        ("reports", stage(revenue_by_channel_month, channel_scorecard, event_roi, top_items_by_profit,
-                          category_profitability, spice_by_channel, spice_by_daypart, customer_retention,
-                          cohort_retention, peak_hour_heatmap, month_over_month, prep_vs_volume,
-                          daypart_by_channel, loyalty_value, dow_by_channel, basket_affinity, come_back_offers)),
-        ("marts", stage(fact_month_channel, fact_hour, fact_heat, fact_dow, fact_item, fact_spice, fact_customer,
-                        dimension_codes, kpis_selection, trend_by_channel, channel_mix_month, top_items_selection,
-                        spice_mix_selection, hourly_selection, dow_selection, heatmap_selection,
-                        category_profit_selection, channel_month_pivot, channel_margin_pivot,
-                        category_item_rollup, spice_share_pivot, weekday_daypart_counts, event_totals_pivot,
-                        loyalty_totals_pivot)),
-        ("scenarios", stage(storefront_day_profit, building_blocks, labor_rate_sensitivity, attendance_scenarios,
-                            attendance_summary, what_if_wage_attendance, baseline_contribution, scenario_plan, sensitivity_summary,
-                            storefront_weekday_economics, late_night_economics)),
-        ("statistics", stage(weekday_breakeven, loyalty_repeat_ztest, event_prep_busy_quiet, claim_tests)),
-        ("insights", stage(drink_attach_rate, customer_id_capture, hot_share_by_context, channel_mix_insights,
-                           menu_insights, loyalty_insights, peak_demand_insights, event_prep_load,
-                           event_gp_cross_check, sensitivity_sanity_checks, insight_metrics)),
+        ("clean", [clean_orders, clean_order_items, clean_customers, clean_events, cleaning_log,
+                   data_quality_checks, order_line_enrichment, price_mismatch_lines,
+                   first_order_date_disagreements]),
+        ("reports", [revenue_by_channel_month, channel_scorecard, event_roi, top_items_by_profit,
+                     category_profitability, spice_by_channel, spice_by_daypart, customer_retention,
+                     cohort_retention, peak_hour_heatmap, month_over_month, prep_vs_volume,
+                     daypart_by_channel, loyalty_value, dow_by_channel, basket_affinity, come_back_offers]),
+        ("marts", [fact_month_channel, fact_hour, fact_heat, fact_dow, fact_item, fact_spice, fact_customer,
+                   dimension_codes, kpis_selection, trend_by_channel, channel_mix_month, top_items_selection,
+                   spice_mix_selection, hourly_selection, dow_selection, heatmap_selection,
+                   category_profit_selection, channel_month_pivot, channel_margin_pivot,
+                   category_item_rollup, spice_share_pivot, weekday_daypart_counts, event_totals_pivot,
+                   loyalty_totals_pivot]),
+        ("scenarios", [storefront_day_profit, building_blocks, labor_rate_sensitivity, attendance_scenarios,
+                       attendance_summary, what_if_wage_attendance, baseline_contribution, scenario_plan, sensitivity_summary,
+                       storefront_weekday_economics, late_night_economics]),
+        ("statistics", [weekday_breakeven, loyalty_repeat_ztest, event_prep_busy_quiet, claim_tests]),
+        ("insights", [drink_attach_rate, customer_id_capture, hot_share_by_context, channel_mix_insights,
+                      menu_insights, loyalty_insights, peak_demand_insights, event_prep_load,
+                      event_gp_cross_check, sensitivity_sanity_checks, insight_metrics]),
     ]
 
 
+def refresh_stages(spark: SparkSession, base: str) -> list:
+    """The outputs of a full refresh, stage by stage, each as (name, builder)."""
+    return [(stage, [(job.__name__, lambda job=job: job(spark, base)) for job in jobs]) for stage, jobs in refresh_jobs()]
+
+
 def refresh_all(spark: SparkSession, base: str) -> DataFrame:
     """Rebuild every clean table and result set of ``base``; one report row per written output."""
     forget(spark, base)
     return refresh.run_stages(spark, refresh_stages(spark, base), output_folder(spark, base, "refresh"))
 
 
+def monthly_tables(spark: SparkSession, base: str) -> monthly.MonthlyTables:
+    """Clean tables and result sets that ``refresh_all_incremental`` keeps for ``base``."""
+    return monthly.MonthlyTables(spark, output_folder(spark, base, "monthly"))
+
+
+def refresh_all_incremental(spark: SparkSession, base: str) -> DataFrame:
+    """Bring every clean table and result set up to date with the changed order headers; totals of the changed months.
+
+    The results lie apart from those of ``refresh_all`` and are read with ``monthly_tables(spark, base).output(name)``.
+    """
+    read = {f"{name}.parquet" for name in ("raw_orders", "raw_order_items", "raw_customers", "menu", "spice_levels", "event_calendar", "order_changes")}
+    files = {f: list(v) for f, v in sorted(input_files(spark, base).items()) if read & set(f.split("/"))}
+    headers = {f for f in files if {"raw_orders.parquet", "order_changes.parquet"} & set(f.split("/"))}
+    stages = [(stage, {job.__name__: lambda tables, job=job: job(spark, Prepared.of(base, tables)) for job in jobs}) for stage, jobs in refresh_jobs()]
+    return monthly_tables(spark, base).refresh(load_raw(spark, base), read_table(spark, base, "order_changes"), files, headers, stages)
+
+
 # ---------------------------------------------------------------- streaming
 
 def streaming_channel_day_sales(spark: SparkSession, base: str) -> DataFrame:

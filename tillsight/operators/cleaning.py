@@ -240,6 +240,44 @@ def order_money(orders: DataFrame, totals: DataFrame) -> DataFrame:
                     margin.alias("gross_margin_pct"))
 
 
+def priced_orders(od: DataFrame, lines: DataFrame) -> DataFrame:
+    """Standardised orders that have lines, with money and time parts."""
+    totals = lines.groupBy("order_id").agg(
+        F.sum("line_revenue").cast("decimal(18,2)").alias("subtotal"),
+        F.sum("line_food_cost").cast("decimal(18,2)").alias("food_cost_total"),
+        F.sum("quantity").cast("int").alias("item_count"))
+    priced = order_money(od.select(*[c for c in od.columns if not c.startswith("_")]), totals)
+    return priced.select("*", *[v.alias(k) for k, v in time_parts(F.col("order_datetime")).items()])
+
+
+def order_history(orders: DataFrame, cust: DataFrame) -> DataFrame:
+    """Standardised customers with what their clean orders tell; NULL for those without orders."""
+    hist = (orders.filter(F.col("customer_id").isNotNull())
+            .groupBy("customer_id")
+            .agg(F.min("order_date").alias("_hist_first"),
+                 F.count(F.lit(1)).cast("int").alias("total_orders"),
+                 F.sum("revenue").cast("decimal(18,2)").alias("total_revenue"),
+                 F.min_by("days_to_repeat_order",
+                          F.when(F.col("days_to_repeat_order").isNotNull(),
+                                 F.struct("order_datetime", "order_id"))).alias("days_to_second_order")))
+    return cust.join(hist, "customer_id", "left")
+
+
+def customers_with_orders(history: DataFrame) -> DataFrame:
+    """The clean customer table."""
+    return (history.filter(F.col("total_orders").isNotNull())
+            .select("customer_id", F.col("_hist_first").alias("first_order_date"), "zip_code",
+                    "loyalty_member", "county", "total_orders", "total_revenue",
+                    "days_to_second_order",
+                    year_month(F.col("_hist_first")).alias("first_order_month")))
+
+
+def event_table(event_calendar: DataFrame) -> DataFrame:
+    """The event calendar with the number of selling days."""
+    return event_calendar.select(*event_calendar.columns,
+                                 (F.datediff("end_date", "start_date") + 1).cast("int").alias("event_days"))
+
+
 def clean(raw: RawTables, out: str | None = None) -> CleanTables:
     """Run every cleaning rule and return the clean tables.
 
@@ -262,14 +300,7 @@ def clean(raw: RawTables, out: str | None = None) -> CleanTables:
     if out is not None:
         items = write_table(items, f"{out}/clean_order_items")
 
-    totals = items.groupBy("order_id").agg(
-        F.sum("line_revenue").cast("decimal(18,2)").alias("subtotal"),
-        F.sum("line_food_cost").cast("decimal(18,2)").alias("food_cost_total"),
-        F.sum("quantity").cast("int").alias("item_count"))
-    base = order_money(od.select(*[c for c in od.columns if not c.startswith("_")]), totals)
-    parts = time_parts(F.col("order_datetime"))
-    base = base.select("*", *[v.alias(k) for k, v in parts.items()])
-
+    base = priced_orders(od, items)
     cust = standardize_customers(raw.customers)
     loyalty = cust.select("customer_id", "loyalty_member")
     known = (base.filter(F.col("customer_id").isNotNull())
@@ -284,25 +315,8 @@ def clean(raw: RawTables, out: str | None = None) -> CleanTables:
     else:
         orders = materialize(orders)
 
-    hist = (orders.filter(F.col("customer_id").isNotNull())
-            .groupBy("customer_id")
-            .agg(F.min("order_date").alias("_hist_first"),
-                 F.count(F.lit(1)).cast("int").alias("total_orders"),
-                 F.sum("revenue").cast("decimal(18,2)").alias("total_revenue"),
-                 F.min_by("days_to_repeat_order",
-                          F.when(F.col("days_to_repeat_order").isNotNull(),
-                                 F.struct("order_datetime", "order_id"))).alias("days_to_second_order")))
-    history = cust.join(hist, "customer_id", "left")
-    customers = (history.filter(F.col("total_orders").isNotNull())
-                 .select("customer_id", F.col("_hist_first").alias("first_order_date"), "zip_code",
-                         "loyalty_member", "county", "total_orders", "total_revenue",
-                         "days_to_second_order",
-                         year_month(F.col("_hist_first")).alias("first_order_month")))
-
-    events = raw.event_calendar.select(
-        *raw.event_calendar.columns,
-        (F.datediff("end_date", "start_date") + 1).cast("int").alias("event_days"))
-
+    history = order_history(orders, cust)
+    customers, events = customers_with_orders(history), event_table(raw.event_calendar)
     if out is not None:
         customers = write_table(customers, f"{out}/clean_customers")
         events = write_table(events, f"{out}/clean_events")

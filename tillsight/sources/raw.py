@@ -45,6 +45,7 @@ RAW_SCHEMAS: dict[str, list[tuple[str, str]]] = {
         ("paid_out", "decimal(18,2)"), ("counted_cash", "decimal(18,2)"),
     ],
 }
+RAW_SCHEMAS["order_changes"] = [("change", "string"), *RAW_SCHEMAS["raw_orders"]]
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
