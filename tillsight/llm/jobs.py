@@ -23,9 +23,8 @@ def held_out(doc_id: Column) -> Column:
 
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as SentencePiece ids, and whether decoding them gives its text back."""
-    path, text = tokenizer_file("piece_bpe_32k.model"), F.coalesce("text", F.lit(""))
-    coded = read(spark, folder, "documents").select("doc_id", "text", pieces.encode(F.col("text"), path).alias("ids"))
-    return coded.select("doc_id", F.size("ids").alias("n_ids"), "ids", (pieces.decode(F.col("ids"), path) == text).alias("restored"))
+    coded = read(spark, folder, "documents").select("doc_id", pieces.encode(F.col("text"), tokenizer_file("piece_bpe_32k.model")).alias("found"))
+    return coded.select("doc_id", F.size("found.ids").alias("n_ids"), "found.ids", "found.restored")
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.Model:

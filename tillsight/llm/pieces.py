@@ -19,11 +19,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-_KNOWN_PARTS = 400_000  # parts whose ids a Python worker remembers
+_KNOWN_BYTES = 48 << 20  # of parts whose ids a Python worker remembers
+_PART_BYTES = 200  # that one takes besides its ids
 _LONG_PART = 64  # longer ones are not remembered
 _PARTS_AT_ONCE = 4096
 _TEXTS_AT_ONCE = 256
@@ -65,6 +67,7 @@ class PieceVocabulary:
         self.starts[self.hashes >> np.uint64(44)] = True
         self.parts = self._uncrossed()
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     def _hash(self, piece: str) -> int:
         codes = np.array([ord(c) + 1 for c in reversed(piece)], np.uint64)
@@ -169,13 +172,15 @@ class PieceVocabulary:
             split = [self.parts.findall(self.normalize(t)) if t else [] for t in texts[at:at + _TEXTS_AT_ONCE]]
             here = set().union(*split)
             new = here.difference(self.known)
-            if len(self.known) + len(new) > _KNOWN_PARTS:
+            if self.known_bytes > _KNOWN_BYTES:
                 self.known.clear()
-                new = here
+                self.known_bytes, new = 0, here
             short = sorted((p for p in new if len(p) <= _LONG_PART), key=len)
             for first in range(0, len(short), _PARTS_AT_ONCE):
                 group = short[first:first + _PARTS_AT_ONCE]
-                self.known.update(zip(group, self._side_by_side(group)))
+                found = list(self._side_by_side(group))
+                self.known.update(zip(group, found))
+                self.known_bytes += sum(map(len, found)) + _PART_BYTES * len(found)
             long = {p: np.array(self._part(p), np.int32).tobytes() for p in new if len(p) > _LONG_PART}
             self.known.update(long)
             out += [np.frombuffer(b"".join(map(self.known.__getitem__, parts)), np.int32) for parts in split]
@@ -200,11 +205,17 @@ def vocabulary(path: str) -> PieceVocabulary:
 
 
 def encode(text: Column, path: str) -> Column:
-    """Ids of ``text`` as an array; empty for null and empty texts."""
-    @F.pandas_udf("array<int>")
-    def run(texts: pd.Series) -> pd.Series:
-        v = vocabulary(path)
-        return pd.Series(v.encode(texts.tolist()), dtype=object)
+    """Struct of the ``ids`` of ``text`` and whether they decode to it (``restored``); null counts as empty."""
+    @F.arrow_udf("struct<ids: array<int>, restored: boolean>")
+    def run(texts: pa.Array) -> pa.Array:
+        v, ids, restored = vocabulary(path), [], []
+        for at in range(0, len(texts), _TEXTS_AT_ONCE):
+            some = texts[at:at + _TEXTS_AT_ONCE].to_pylist()
+            found = v.encode(some)
+            restored += [v.decode(i) == (t or "") for i, t in zip(found, some)]
+            ids.append(pa.ListArray.from_arrays(np.cumsum([0, *map(len, found)], dtype=np.int32), np.concatenate(found)))
+        lists = pa.concat_arrays(ids) if ids else pa.array([], pa.list_(pa.int32()))
+        return pa.StructArray.from_arrays([lists, pa.array(restored, pa.bool_())], ["ids", "restored"])
     return run(text)
 
 
