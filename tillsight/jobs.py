@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.operators import audit, pos_import
 from tillsight.operators.cleaning import CleanTables, clean
 from tillsight.config import DEFAULT_COSTS
-from tillsight.plans import attendance, bundles, campaigns, insights, marts, monthly, refresh, registers, reports, staffing, statistics
+from tillsight.plans import attendance, bundles, campaigns, forecast, insights, marts, monthly, refresh, registers, reports, staffing, statistics
 from tillsight.sinks import catalogue, exports
 from tillsight.streaming.channel_day import ChannelDaySalesStream, stream_state
 from tillsight.session import input_files, resolved
@@ -376,6 +376,13 @@ def come_back_offers(spark: SparkSession, base: str) -> DataFrame:
     return campaigns.come_back_offers(clean_orders(spark, base), clean_customers(spark, base))
 
 
+# ---------------------------------------------------------------- forecast
+
+def sales_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Daily orders and revenue four weeks ahead, with the last four weeks forecast the same way."""
+    return forecast.sales_forecast(clean_orders(spark, base))
+
+
 # ---------------------------------------------------------------- event attendance and registers
 
 def attendance_response(spark: SparkSession, base: str) -> DataFrame:
