@@ -31,3 +31,15 @@ def test_a_table_with_files_of_its_own_is_not_replaced(spark, tmp_path):
         assert spark.table("made_for_test.menu").first()["kept"] == 1
     finally:
         spark.catalog.setCurrentDatabase("default")
+
+
+def test_clean_orders_and_lines_are_joined_without_a_shuffle(spark, sf_small):
+    tables, before = jobs.clean_tables(spark, sf_small), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = tables.order_items.join(tables.orders, "order_id").select("order_id", "line_id", "channel")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    assert joined.count() == tables.order_items.count()

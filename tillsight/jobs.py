@@ -19,7 +19,7 @@ from tillsight.plans import attendance, bundles, campaigns, forecast, insights,
 from tillsight.sinks import catalogue, exports
 from tillsight.streaming.channel_day import ChannelDaySalesStream, stream_state
 from tillsight.session import input_files, resolved
-from tillsight.sinks.tables import build_folder, output_folder
+from tillsight.sinks.tables import bucket_count, build_folder, output_folder
 from tillsight.sources.raw import RawTables, load_raw, read_table
 
 _LOCK = threading.Lock()
@@ -31,6 +31,11 @@ def _key(spark: SparkSession, base: str) -> tuple:
     return spark.sparkContext.applicationId, resolved(base), frozenset(input_files(spark, base).items())
 
 
+def _buckets(spark: SparkSession, base: str, table: str) -> int:
+    """Number of buckets for orders and lines that come from the tables whose names begin with ``table``."""
+    return bucket_count(spark, sum(size for file, (size, _) in input_files(spark, base).items() if f"/{table}" in file))
+
+
 class Prepared(str):
     """A folder of input tables with clean tables that are already at hand; jobs take it like any other folder."""
 
@@ -51,7 +56,7 @@ def clean_tables(spark: SparkSession, base: str) -> CleanTables:
     with _LOCK:
         ct = _CLEAN.get(key)
         if ct is None:
-            ct = clean(load_raw(spark, base), out=build_folder(spark, base, "clean"))
+            ct = clean(load_raw(spark, base), out=build_folder(spark, base, "clean"), buckets=_buckets(spark, base, "raw_order"))
             _CLEAN[key] = ct
         return ct
 
@@ -91,7 +96,7 @@ def pos_clean_tables(spark: SparkSession, base: str) -> CleanTables:
         if ct is None:
             raw = RawTables(orders=t.orders, order_items=t.order_items, customers=t.customers, menu=t.menu,
                             spice_levels=t.spice_levels, event_calendar=read_table(spark, base, "event_calendar"))
-            ct = clean(raw, out=build_folder(spark, base, "pos_clean"))
+            ct = clean(raw, out=build_folder(spark, base, "pos_clean"), buckets=_buckets(spark, base, "pos_export"))
             _POS_CLEAN[key] = ct
         return ct
 

@@ -35,8 +35,8 @@ from tillsight.config import CHANNELS, ORDER_TYPES, PAYMENT_METHODS, PREP_MAX_MI
 from tillsight.functions.calendar import time_parts, year_month
 from tillsight.functions.labels import label_key, standardize
 from tillsight.functions.numeric import money_pct
-from tillsight.session import materialize, with_contiguous_id
-from tillsight.sinks.tables import write_table
+from tillsight.session import materialize, with_contiguous_id, with_numbers
+from tillsight.sinks.tables import write_buckets, write_table
 from tillsight.sources.raw import RawTables
 
 ORDER_COLUMNS = [
@@ -278,16 +278,18 @@ def event_table(event_calendar: DataFrame) -> DataFrame:
                                  (F.datediff("end_date", "start_date") + 1).cast("int").alias("event_days"))
 
 
-def clean(raw: RawTables, out: str | None = None) -> CleanTables:
+def clean(raw: RawTables, out: str | None = None, buckets: int = 1) -> CleanTables:
     """Run every cleaning rule and return the clean tables.
 
-    The clean order lines and orders are written once (to the session's checkpoint
-    folder, or as tables under ``out`` when it is given), so every report reads them
-    instead of re-running the cleaning plan, and a lost executor re-reads rather
-    than recomputes. Tables under ``out`` are replaced whole on every run.
+    With ``out`` each table is written there once, and so are the distinct orders and lines
+    that the change log counts. So every report reads them instead of re-running the
+    cleaning plan, and a lost executor re-reads rather than recomputes. Clean orders
+    and lines lie in ``buckets`` by order, so joins of the two need no shuffle. Without ``out``
+    the session's checkpoint folder takes the intermediate results.
     """
-    od = standardize_orders(raw.orders, raw.event_calendar)
-    lines = distinct_lines(raw.order_items)
+    od, lines = standardize_orders(raw.orders, raw.event_calendar), distinct_lines(raw.order_items)
+    if out is not None:
+        od, lines = write_table(od, f"{out}/distinct_orders"), write_table(lines, f"{out}/distinct_lines")
     discounts = od.select("order_id", "discount_amount")
     priced = price_lines(lines.drop("_copies"), discounts, raw.menu, raw.spice_levels)
     # Range-sorted by the line's natural key first, so line_id is the same on every
@@ -295,10 +297,12 @@ def clean(raw: RawTables, out: str | None = None) -> CleanTables:
     ordered = priced.orderBy(F.col("order_id").asc(), F.col("item_id").asc_nulls_last(),
                              F.col("level_id").asc_nulls_last(), F.col("quantity").asc(),
                              F.col("unit_price").asc_nulls_last())
-    items = with_contiguous_id(ordered, "line_id")
-    items = items.select(*ITEM_COLUMNS)
     if out is not None:
-        items = write_table(items, f"{out}/clean_order_items")
+        placed = ordered.withColumn("_place", F.monotonically_increasing_id())
+        items = with_numbers(write_buckets(placed, f"{out}/clean_order_items", "order_id", buckets), "_place", "line_id")
+    else:
+        items = with_contiguous_id(ordered, "line_id")
+    items = items.select(*ITEM_COLUMNS)
 
     base = priced_orders(od, items)
     cust = standardize_customers(raw.customers)
@@ -311,7 +315,7 @@ def clean(raw: RawTables, out: str | None = None) -> CleanTables:
                        F.lit(None).cast("int").alias("days_to_repeat_order")))
     orders = known.select(*ORDER_COLUMNS).unionByName(walkups.select(*ORDER_COLUMNS))
     if out is not None:
-        orders = write_table(orders, f"{out}/clean_orders")
+        orders = write_buckets(orders, f"{out}/clean_orders", "order_id", buckets)
     else:
         orders = materialize(orders)
 

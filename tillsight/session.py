@@ -96,6 +96,21 @@ def with_contiguous_id(df: DataFrame, name: str) -> DataFrame:
     )
 
 
+def with_numbers(stored: DataFrame, place: str, name: str) -> DataFrame:
+    """``stored``, a written table, with ``place`` replaced by ``name`` = 1..n without gaps in the same order.
+
+    ``place`` is what ``monotonically_increasing_id`` gave when the rows were written. How many
+    rows each partition had turns it into a number as rows are read, so nothing is written twice.
+    """
+    part, at = F.shiftright(place, _LOCAL_BITS), F.col(place).bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+    before, total = {}, 0
+    for r in stored.groupBy(part.alias("part")).count().orderBy("part").collect():  # one row per partition
+        before[r["part"]] = total
+        total += r["count"]
+    starts = F.from_json(F.lit(str([before.get(i, 0) for i in range(max(before, default=-1) + 1)])), "array<bigint>")
+    return stored.select((F.get(starts, part.cast("int")) + at + 1).alias(name), *[c for c in stored.columns if c != place])
+
+
 def concurrent_jobs(spark: SparkSession) -> int:
     """How many independent Spark jobs a batch of outputs may run at once.
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.session import checkpoint_dir, resolved
 
 OUTPUT_DIR_CONF = "spark.tillsight.output.dir"
+BUCKET_BYTES = 256 << 20  # of input files
 
 
 def output_root(spark: SparkSession) -> str:
@@ -37,6 +38,25 @@ def build_folder(spark: SparkSession, source: str, kind: str) -> str:
     return f"{output_folder(spark, source, kind)}/{uuid.uuid4().hex}"
 
 
+def bucket_count(spark: SparkSession, size: int) -> int:
+    """How many buckets hold ``size`` bytes well: as many as tasks run at once, and more where one would exceed ``BUCKET_BYTES``."""
+    return max(spark.sparkContext.defaultParallelism, -(-size // BUCKET_BYTES))
+
+
+def write_buckets(df: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` in ``buckets`` files by ``key`` and read it back.
+
+    Tables with the same key and number of buckets are joined and grouped by the key without a
+    shuffle. Spark keeps the layout with a table's name, so the table is entered in the current
+    database. Its name comes from the folder that ``path`` is in and stands for the latest build there;
+    frames of earlier builds keep reading their own files.
+    """
+    folder, _, table = path.rpartition("/")
+    name = f"tillsight_{hashlib.sha1(folder.rpartition('/')[0].encode()).hexdigest()[:12]}_{table}"
+    df.repartition(buckets, key).write.mode("overwrite").format("parquet").bucketBy(buckets, key).option("path", path).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``df`` and return a reader of the written copy.
 
