@@ -6,19 +6,21 @@ between them add up to where each match begins.
 
 Tokens of no known shape go through a battery of randomness tests in the encoding
 that their characters suggest: chi-squared for the use of the alphabet, the number
-of runs in its lower and upper half, and the correlation of neighbours. Text,
-names and paths fail at least one. With many tokens some random-looking ones fail by
-chance and ordinary ones pass, the more so the shorter they are; so a first pass
-over the table sets, for each class of lengths, the level below which a token counts
-as not random such that the share of wrong rejections is bounded (Benjamini and
-Hochberg).
+of runs of capitals, small letters, digits and signs, and the correlation of neighbours. Text,
+names and paths fail at least one, but some ordinary tokens pass by chance, the more so the
+shorter they are. So a first pass over the table sets, for each class of lengths, the level that a
+token must exceed to be reported, such that few of those reported are ordinary. How many of them
+are is estimated from the p-values: those of random tokens are spread in a known way, and hardly
+any ordinary token comes near the top, so what exceeds this spread further down is ordinary.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,10 +40,16 @@ ENCODINGS = (
     ("base64", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
     ("base64url", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_"),
 )
-TOKEN = r"[A-Za-z0-9+/_-]{24,}"
+SHORTEST = 20
+TOKEN = rf"[A-Za-z0-9+/_-]{{{SHORTEST},}}"
 RANDOM = "random"
 FALSE_DISCOVERY = 0.05
-LENGTH_CLASSES = (24, 32, 40, 48, 64, 96, 128)  # least length of each class
+LENGTH_CLASSES = (SHORTEST, 24, 32, 40, 48, 64, 96, 128)  # least length of each class
+TOP = 0.5  # p-values above it are taken for those of random tokens
+#: Share of random tokens whose p-value exceeds the one given, as measured; length and encoding hardly matter.
+SPREAD = ((0.0, 1.0), (0.01, 0.98), (0.02, 0.97), (0.05, 0.95), (0.1, 0.92), (0.2, 0.865), (0.3, 0.805), (0.4, 0.755), (0.5, 0.71))
+_CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_"
+_CLASSES = "A" * 26 + "a" * 26 + "0" * 10 + "+" * 4
 _SPAN = "array<struct<start:bigint,kind:int,end:bigint>>"
 
 
@@ -84,12 +92,13 @@ def randomness(token: Column) -> Column:
     total = lambda values, of: F.aggregate(values, F.lit(0.0), lambda acc, v: acc + of(v))
 
     def battery(x: Column) -> Column:
-        n, size, codes, pairs = x["n"], x["size"], x["codes"], x["pairs"]
+        n, size, pairs = x["n"], x["size"], x["pairs"]
         chi = size * total(x["counts"], lambda c: c * c) / n - n
         use = F.greatest((chi - (size - 1)) / F.sqrt(2 * (size - 1) * (n - 1) / n), F.lit(0.0))
-        high = total(codes, lambda c: F.when(c >= size / 2, 1.0).otherwise(0.0))
-        runs = 1 + total(pairs, lambda p: F.when((p["a"] >= size / 2) != (p["b"] >= size / 2), 1.0).otherwise(0.0))
-        run = _let(1 + 2 * high * (n - high) / n, lambda mean: (runs - mean) / F.sqrt(F.greatest((mean - 1) * (mean - 2) / (n - 1), F.lit(1e-9))))
+        runs = F.length(F.regexp_replace(F.translate(token, _CHARACTERS, _CLASSES), r"(.)\1+", "$1"))
+        same, thrice = x["same"], x["thrice"]  # chance that two neighbours, and three, are of one class
+        spread = (n - 1) * same * (1 - same) + 2 * (n - 2) * (thrice - same * same)
+        run = F.least((runs - 1 - (n - 1) * (1 - same)) / F.sqrt(spread), F.lit(0.0))  # many short runs are no sign of words
         middle = (size - 1) / 2
         serial = total(pairs, lambda p: (p["a"] - middle) * (p["b"] - middle)) / ((size * size - 1) / 12 * F.sqrt(n - 1))
         return F.least(F.lit(1.0), 3 * F.array_min(F.transform(F.array(use, run, serial), two_sided)))
@@ -98,15 +107,20 @@ def randomness(token: Column) -> Column:
         n, size = F.length(token), F.length(x["alphabet"])
         pairs = F.arrays_zip(F.slice(x["codes"], F.lit(1), n - 1).alias("a"), F.slice(x["codes"], F.lit(2), n - 1).alias("b"))
         counts = F.transform(F.split(x["alphabet"], ""), lambda c: (n - F.length(F.replace(token, c, F.lit("")))).cast("double"))
-        return _let(F.struct(n.cast("double").alias("n"), size.cast("double").alias("size"), x["codes"].alias("codes"),
+        return _let(F.struct(n.cast("double").alias("n"), size.cast("double").alias("size"), x["same"].alias("same"), x["thrice"].alias("thrice"),
                              pairs.alias("pairs"), counts.alias("counts")), battery)
 
-    def coded(alphabet: Column) -> Column:
-        codes = F.transform(F.split(token, ""), lambda c: F.instr(alphabet, c).cast("double") - 1)
-        return _let(F.struct(alphabet.alias("alphabet"), codes.alias("codes")), measured)
+    def coded(e: Column) -> Column:
+        codes = F.transform(F.split(token, ""), lambda c: F.instr(e["alphabet"], c).cast("double") - 1)
+        return _let(F.struct(e["alphabet"].alias("alphabet"), codes.alias("codes"), e["same"].alias("same"), e["thrice"].alias("thrice")), measured)
+
+    def described(alphabet: str) -> Column:
+        shares = [n / len(alphabet) for n in Counter(_CLASSES[_CHARACTERS.index(c)] for c in alphabet).values()]
+        return F.struct(F.lit(alphabet).alias("alphabet"), F.lit(sum(q**2 for q in shares)).alias("same"), F.lit(sum(q**3 for q in shares)).alias("thrice"))
 
     fits = lambda alphabet: F.length(F.translate(token, alphabet, "")) == 0
-    alphabet = reduce(lambda rest, e: F.when(fits(e[1]), F.lit(e[1])).otherwise(rest), reversed(ENCODINGS), F.lit(None).cast("string"))
+    none = F.lit(None).cast("struct<alphabet:string,same:double,thrice:double>")
+    alphabet = reduce(lambda rest, e: F.when(fits(e[1]), described(e[1])).otherwise(rest), reversed(ENCODINGS), none)
     mixed = token.rlike("[0-9]") & token.rlike("[A-Za-z]")
     return F.coalesce(F.when(mixed, _let(alphabet, lambda a: F.when(a.isNotNull(), coded(a)))), F.lit(0.0))
 
@@ -115,22 +129,25 @@ def _length_class(n: Column) -> Column:
     return reduce(lambda a, b: a + b, (F.when(n >= least, 1).otherwise(0) for least in LENGTH_CLASSES))
 
 
-def rejection_levels(docs: DataFrame, text_col: str = "text", rate: float = FALSE_DISCOVERY) -> list[float]:
-    """For each class of lengths, the p-value up to which a token of ``docs`` counts as not random.
+def report_levels(docs: DataFrame, text_col: str = "text", rate: float = FALSE_DISCOVERY) -> list[float]:
+    """For each class of lengths, the p-value that a token of ``docs`` must exceed, so that at most ``rate`` of those that do are ordinary.
 
-    Ranks p-values by bins of a twentieth of a power of ten, so what is gathered is one
-    row per bin and class at any size of the table.
+    Counts p-values by hundredths, so what is gathered is one row per hundredth and class at any
+    size of the table.
     """
     tokens = docs.select(F.explode(F.regexp_extract_all(F.col(text_col), F.lit(TOKEN), F.lit(0))).alias("token"))
-    p = F.greatest(randomness(F.col("token")), F.lit(1e-30))
-    bins = tokens.groupBy(_length_class(F.length("token")).alias("length"), F.floor(20 * F.log10(p)).alias("bin")).agg(F.count("*").alias("n"))
-    ranked = bins.select("length", F.pow(F.lit(10.0), (F.col("bin") + 1) / 20).alias("p"),
-                         F.sum("n").over(Window.partitionBy("length").orderBy("bin")).alias("rank"),
-                         F.sum("n").over(Window.partitionBy("length")).alias("all"))
-    found = ranked.where(F.col("p") <= rate * F.col("rank") / F.col("all")).groupBy("length").agg(F.max("p").alias("level"))
-    levels = {r["length"]: r["level"] for r in found.collect()}
-    # A class without rejections still rejects what would be one among its tokens.
-    return [levels.get(i + 1, rate / 10) for i in range(len(LENGTH_CLASSES))]
+    bins = tokens.groupBy(_length_class(F.length("token")).alias("length"), F.floor(100 * randomness(F.col("token"))).alias("bin")).agg(F.count("*").alias("n"))
+    counts = [[0] * 101 for _ in LENGTH_CLASSES]
+    for r in bins.collect():
+        counts[r["length"] - 1][r["bin"]] += r["n"]
+
+    def level(n: list[int]) -> float:
+        steps = range(1, round(100 * TOP) + 1)
+        top, share = sum(n[steps[-1]:]), SPREAD[-1][1]
+        random = (top - (top * (1 - share)) ** 0.5) / share  # less its standard error, to stay on the safe side with few tokens
+        expected = random * np.interp([i / 100 for i in steps], *zip(*SPREAD))
+        return min(i / 100 for i, e in zip(steps, expected) if sum(n[i:]) - e <= rate * sum(n[i:]))
+    return [level(n) for n in counts]
 
 
 def secret_spans(text: Column, levels: list[float]) -> Column:
@@ -150,7 +167,7 @@ def secret_spans(text: Column, levels: list[float]) -> Column:
             return apart & (randomness(token) > level)
         return F.array_sort(F.concat(x["known"], F.filter(x["tokens"], looks_random)))
 
-    both = F.struct(known.alias("known"), _matches(t, TOKEN, len(KINDS), 0, 24).alias("tokens"))
+    both = F.struct(known.alias("known"), _matches(t, TOKEN, len(KINDS), 0, SHORTEST).alias("tokens"))
     return _let(both, random)
 
 
@@ -167,7 +184,7 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rate:
     (``kind:start:end``, comma-joined). Texts that are null, empty or clean have counts of
     0 and no spans; repeated rows and null ids are scanned like others.
     """
-    levels = rejection_levels(docs, text_col, rate)
+    levels = report_levels(docs, text_col, rate)
     found = docs.select(F.col(id_col).alias("doc_id"), secret_spans(F.col(text_col), levels).alias("s"))
     count = lambda kind: F.size(F.filter("s", lambda s: s["kind"] == kind)).cast("long")
     base = _names(F.filter("s", lambda s: s["kind"] < len(KINDS)))
@@ -177,7 +194,7 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rate:
 
 def redact(docs: DataFrame, text_col: str = "text", rate: float = FALSE_DISCOVERY, mask: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in its text replaced by ``mask``; other texts and columns stay as they are."""
-    t, levels = F.col(text_col), rejection_levels(docs, text_col, rate)
+    t, levels = F.col(text_col), report_levels(docs, text_col, rate)
 
     def step(acc: Column, s: Column) -> Column:
         gap = F.substring(t, (acc["at"] + 1).cast("int"), F.greatest(s["start"] - acc["at"], F.lit(0)).cast("int"))
