@@ -4,6 +4,9 @@ The turns that both conversations begin with are rendered once, as the prompt. W
 follows is rendered for each side as a completion in pieces, with a mask that tells
 which pieces to train on: what the assistant says, but neither its header nor what
 others say.
+
+Markers within a text can't open or close a turn: where a text has ``<|``, also with backslashes
+between, one more backslash is put in. Taking one out gives the text back.
 """
 
 from __future__ import annotations
@@ -29,13 +32,18 @@ def conversations(turns: DataFrame) -> DataFrame:
 
 def _header(role: Column) -> Column:
     before, after = HEADER.split("{role}")
-    return F.concat(F.lit(before), F.coalesce(role, F.lit("")), F.lit(after))
+    return F.concat(F.lit(before), F.regexp_replace(F.coalesce(role, F.lit("")), r"[<|>\r\n]", "_"), F.lit(after))
+
+
+def escaped(text: Column) -> Column:
+    """``text`` without markers; null counts as empty."""
+    return F.regexp_replace(F.coalesce(text, F.lit("")), r"<(\\*)\|", r"<\\$1|")
 
 
 def _pieces(turns: Column) -> Column:
     piece = lambda text, train: F.struct(text.alias("text"), train.alias("train"))
     said = lambda t: F.coalesce(t["role"] == TRAINED_ROLE, F.lit(False))
-    one = lambda t: F.array(piece(_header(t["role"]), F.lit(False)), piece(F.concat(F.coalesce(t["text"], F.lit("")), F.lit(END)), said(t)))
+    one = lambda t: F.array(piece(_header(t["role"]), F.lit(False)), piece(F.concat(escaped(t["text"]), F.lit(END)), said(t)))
     return F.flatten(F.transform(turns, one))
 
 
