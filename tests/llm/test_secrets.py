@@ -32,3 +32,10 @@ def test_few_reported_tokens_are_ordinary_names(spark, length):
     assert all(f.spans == f"random:4:{4 + length}" for f in found)
     assert len(reported & names) <= 0.05 * len(reported)
     assert len(reported & keys) >= 0.7 * len(keys)
+
+
+def test_few_tokens_must_look_very_random(spark):
+    r = random.Random(1)
+    texts = spark.createDataFrame([("".join(r.choices(string.ascii_letters + string.digits, k=32)),) for _ in range(3)], "text string")
+    assert secrets.report_levels(texts)[2] == secrets.TOP
+    assert secrets.redact(texts).count() == 3

@@ -146,7 +146,7 @@ def report_levels(docs: DataFrame, text_col: str = "text", rate: float = FALSE_D
         top, share = sum(n[steps[-1]:]), SPREAD[-1][1]
         random = (top - (top * (1 - share)) ** 0.5) / share  # less its standard error, to stay on the safe side with few tokens
         expected = random * np.interp([i / 100 for i in steps], *zip(*SPREAD))
-        return min(i / 100 for i, e in zip(steps, expected) if sum(n[i:]) - e <= rate * sum(n[i:]))
+        return min((i / 100 for i, e in zip(steps, expected) if sum(n[i:]) - e <= rate * sum(n[i:])), default=TOP)
     return [level(n) for n in counts]
 
 
