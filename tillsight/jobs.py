@@ -11,11 +11,12 @@ import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillsight.operators import audit, pos_import
+from tillsight.operators import audit, order_changes, pos_import
 from tillsight.operators.cleaning import CleanTables, clean
 from tillsight.config import DEFAULT_COSTS
-from tillsight.plans import attendance, bundles, campaigns, forecast, insights, marts, monthly, refresh, registers, reports, staffing, statistics
+from tillsight.plans import attendance, bundles, campaigns, crew_hours, forecast, insights, marts, monthly, refresh, registers, reports, staffing, statistics
 from tillsight.sinks import catalogue, exports
 from tillsight.streaming.channel_day import ChannelDaySalesStream, stream_state
 from tillsight.session import input_files, resolved
@@ -102,7 +103,7 @@ def pos_clean_tables(spark: SparkSession, base: str) -> CleanTables:
 
 
 def spice_levels(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "spice_levels")
+    return base.tables.raw.spice_levels if isinstance(base, Prepared) else read_table(spark, base, "spice_levels")
 
 
 # ---------------------------------------------------------------- clean tables
@@ -212,6 +213,11 @@ def first_order_date_disagreements(spark: SparkSession, base: str) -> DataFrame:
     return audit.first_order_date_disagreements(clean_tables(spark, base))
 
 
+def clean_order_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Clean orders that differ from the last run, and in which columns."""
+    return order_changes.clean_order_changes(load_raw(spark, base), read_table(spark, base, "order_changes"))
+
+
 def order_line_enrichment(spark: SparkSession, base: str) -> DataFrame:
     return audit.order_line_enrichment(clean_tables(spark, base))
 
@@ -371,6 +377,17 @@ def late_night_economics(spark: SparkSession, base: str) -> DataFrame:
     return staffing.late_night_economics(clean_orders(spark, base))
 
 
+def storefront_opening_hours(spark: SparkSession, base: str) -> DataFrame:
+    """Opening hours of each storefront weekday that earn most after paying the crew."""
+    return crew_hours.storefront_opening_hours(clean_orders(spark, base))
+
+
+def staffing_pilot_result(spark: SparkSession, base: str, weekday: str = "Thursday") -> DataFrame:
+    """Whether six weeks with one person fewer on a storefront weekday paid."""
+    last_day = clean_orders(spark, base).agg(F.max("order_date")).first()[0]
+    return crew_hours.staffing_pilot_result(storefront_day_profit(spark, base), last_day, weekday)
+
+
 # ---------------------------------------------------------------- campaigns
 
 def basket_affinity(spark: SparkSession, base: str) -> DataFrame:
@@ -400,6 +417,12 @@ def event_prep_forecast(spark: SparkSession, base: str) -> DataFrame:
     return attendance.event_prep_forecast(clean_orders(spark, base), read_table(spark, base, "event_attendance"))
 
 
+def event_stock_plan(spark: SparkSession, base: str) -> DataFrame:
+    """Units of menu items and spice levels to bring to the booked event days to come."""
+    ct = clean_tables(spark, base)
+    return attendance.event_stock_plan(ct.orders, ct.order_items, ct.raw.spice_levels, read_table(spark, base, "event_attendance"))
+
+
 def register_cash_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Counted against expected cash of every register and day."""
     return registers.register_cash_reconciliation(clean_orders(spark, base), read_table(spark, base, "order_registers"),
@@ -637,6 +660,25 @@ def refresh_all_incremental(spark: SparkSession, base: str) -> DataFrame:
     return monthly_tables(spark, base).refresh(load_raw(spark, base), read_table(spark, base, "order_changes"), files, headers, stages)
 
 
+def pos_refresh_all(spark: SparkSession, base: str) -> DataFrame:
+    """Import a till export, clean it and write every report and the dashboard payload; one row per output, with a notice where it was skipped.
+
+    Staffing and event scenarios compare a storefront with events, so they are skipped unless both have orders.
+    """
+    source = Prepared.of(base, pos_clean_tables(spark, base))
+    scenarios = [labor_rate_sensitivity, attendance_scenarios, weekday_breakeven, claim_tests, scenario_plan]
+    always = [clean_orders, clean_order_items, clean_customers, clean_events, *dict(refresh_jobs())["reports"][:15]]
+    sold = {r["channel"] for r in source.tables.orders.select("channel").distinct().collect()}
+    missing = [channel for channel in ("Storefront", "Vendor Event") if channel not in sold]
+    stage = [(job.__name__, lambda job=job: job(spark, source)) for job in always + ([] if missing else scenarios)]
+    written = refresh.run_stages(spark, [("reports", stage)], output_folder(spark, base, "pos_refresh"))
+    parts = dashboard_parts(spark, source)
+    exports.write_payload({name: df for name, df in parts.items() if not (missing and name == "sensitivity")}, output_folder(spark, base, "pos_dashboard"))
+    notice = f"skipped: there are no orders of {' and '.join(missing)}"
+    skipped = spark.createDataFrame([(job.__name__, "skipped", None, notice) for job in scenarios if missing], "output_name string, status string, rows bigint, notice string")
+    return written.select("output_name", F.lit("written").alias("status"), "rows", F.lit(None).cast("string").alias("notice")).unionByName(skipped)
+
+
 # ---------------------------------------------------------------- streaming
 
 def streaming_channel_day_sales(spark: SparkSession, base: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.numeric import ratio
@@ -62,3 +62,34 @@ def event_prep_forecast(orders: DataFrame, attendance: DataFrame) -> DataFrame:
     band = F.coalesce(F.array_max(F.filter(known, lambda b: b <= _band(F.col("expected_orders")))), F.array_min(known))
     return rows.select("event_name", "event_date", F.col("hour").cast("int").alias("hour"), "booked_attendance", "expected_orders",
                        F.when(F.col("expected_orders").isNotNull(), F.try_element_at("_prep", band)).alias("expected_prep_min"))
+
+
+def event_stock_plan(orders: DataFrame, items: DataFrame, spice_levels: DataFrame, attendance: DataFrame) -> DataFrame:
+    """Units of each menu item and spice level to expect, and to bring, on each booked event day after the last day of ``orders``.
+
+    What to bring is enough for nine in ten past event days with as many bookings.
+    """
+    booked = attendance.distinct()
+    sold = orders.where(F.col("channel") == "Vendor Event").select("order_id", "event_name", F.col("order_date").alias("event_date"))
+    past = booked.where("booked_attendance > 0").join(sold.select("event_name", "event_date").distinct(), ["event_name", "event_date"])
+    total = past.agg(F.count("*").alias("_days"), F.sum("booked_attendance").alias("_booked"))
+
+    levels = spice_levels.select("level_id", "level_name")
+    lines = items.select("order_id", "item_id", "item_name", "level_id", "quantity").join(sold, "order_id").join(F.broadcast(levels), "level_id", "left")
+    stock = F.array(F.struct(F.lit("item").alias("kind"), F.col("item_id").alias("stock_id"), F.col("item_name").alias("stock_name")),
+                    F.struct(F.lit("spice").alias("kind"), F.when(F.col("level_name").isNotNull(), F.col("level_id")).alias("stock_id"), F.col("level_name").alias("stock_name")))
+    units = (lines.select("event_name", "event_date", "quantity", F.inline(stock)).where("kind = 'item' OR stock_id IS NOT NULL")
+             .groupBy("event_name", "event_date", "kind", "stock_id", "stock_name").agg(F.sum("quantity").alias("units")).join(past, ["event_name", "event_date"]))
+
+    # A day without units has a rate of 0; those come before all others.
+    thing = ["kind", "stock_id", "stock_name"]
+    ranked = units.select(*thing, "units", (F.col("units") / F.col("booked_attendance")).alias("rate")).select(
+        "*", F.row_number().over(Window.partitionBy(*thing).orderBy("rate")).alias("nth"), F.count("*").over(Window.partitionBy(*thing)).alias("n")).crossJoin(total)
+    enough = F.floor((9 * F.col("_days") + 9) / 10)
+    per_thing = ranked.groupBy(*thing, "_booked").agg(
+        F.sum("units").alias("_units"), F.coalesce(F.max(F.when(F.col("nth") + F.col("_days") - F.col("n") == enough, F.col("rate"))), F.lit(0.0)).alias("_rate"))
+    upcoming = booked.crossJoin(orders.agg(F.max("order_date").alias("_last"))).where(F.col("event_date") > F.col("_last"))
+    bookings = F.col("booked_attendance")
+    return upcoming.crossJoin(per_thing).select(  # booked days to come and things on the menu: both few
+        "event_name", "event_date", *thing, "booked_attendance", (bookings * F.col("_units") / F.col("_booked")).alias("expected_units"),
+        (bookings * F.col("_rate")).alias("units_to_bring"))
