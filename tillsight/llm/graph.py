@@ -11,10 +11,11 @@ from tillsight.llm.tables import store
 def _lowest_neighbour(links: DataFrame) -> DataFrame:
     """Each link (u, v) with m, the smallest node among u and all its neighbours.
 
-    The minimum is summed up before the shuffle and joined back, so a node with
-    very many links never gathers them in one group.
+    The minimum is summed up before the shuffle and joined back. It is written first, since
+    Spark only splits the links of a very common node among tasks where both sides of a
+    join are shuffled for it alone.
     """
-    low = links.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    low = store(links.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
     return links.join(low, "u")
 
 

@@ -140,11 +140,16 @@ def search(rows: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id
     """
     spark = rows.sparkSession
     asked = rows.where(is_query).select(F.col(id_col).alias("id")).distinct()
-    known = store(usable(rows, id_col, vector_col).distinct())  # copies of a row would take several of the k places
-    total = known.count()
+    usable_rows = usable(rows, id_col, vector_col).distinct()  # copies of a row would take several of the k places
+    # Of equal vectors only the k smallest ids besides the query's own can be among its nearest, so however
+    # many there are, few of them fill a window.
+    equal = Window.partitionBy(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")).orderBy("id")
+    known = store(usable_rows.withColumn("nth", F.row_number().over(equal)).where(F.col("nth") <= k + 1).drop("nth").withColumn("asks", F.lit(False))
+                  .unionByName(usable_rows.join(asked, "id", "left_semi").withColumn("asks", F.lit(True))))
+    total = known.where("NOT asks").count()
     if not total:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    sample = matrix(known.orderBy(F.xxhash64("id"), "id").limit(fit_on).select("vector").toPandas()["vector"])
+    sample = matrix(known.where("NOT asks").orderBy(F.xxhash64("id"), "id").limit(fit_on).select("vector").toPandas()["vector"])
     windows = max(1, min(MOST_WINDOWS, total // per_window))
     sent = spark.sparkContext.broadcast(Curves(sample, curves, windows))
 
@@ -154,11 +159,11 @@ def search(rows: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id
                 x = matrix(b["vector"])
                 for c in range(curves):
                     p = sent.value.project(c, x)
-                    yield pd.DataFrame({"curve": c, "window": sent.value.window(c, p), "id": b["id"], "weight": 1, "data": packed(x), "at": packed(p)})
+                    yield pd.DataFrame({"curve": c, "window": sent.value.window(c, p), "id": b["id"], "weight": 1, "data": packed(x), "at": packed(p), "asks": b["asks"]})
 
-    placed = store(known.mapInPandas(place, "curve int, window int, id long, weight long, data binary, at binary")
-                   .repartitionByRange("curve", "window"))
-    queries = store(placed.join(asked, "id", "left_semi"))
+    everything = store(known.mapInPandas(place, "curve int, window int, id long, weight long, data binary, at binary, asks boolean")
+                       .repartitionByRange("curve", "window"))
+    placed, queries = (everything.where(F.col("asks") == asks).drop("asks") for asks in (False, True))
     beside = queries.withColumn("window", F.explode(F.array(F.col("window") - 1, F.col("window"), F.col("window") + 1))).drop("at")
     first = store(_best(_search(beside, placed.drop("at"), k), k))
     if not exact:
