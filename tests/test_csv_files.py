@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tillsight.sources import csv_files
 from tillsight.sources.csv_files import load_csv_tables, read_csv
 
 CUSTOMERS = ('note,customer_id,first_order_date,zip_code,loyalty_member\n'
@@ -40,3 +41,15 @@ def test_lines_may_end_in_carriage_returns(spark, tmp_path):
     rows = read_csv(spark, str(tmp_path / "item_costs.csv"), "item_costs").collect()
     assert [(r["item_name"], r["unit_food_cost"] and str(r["unit_food_cost"]), r["_broken_line"]) for r in rows] == [
         ('Hot, "crisp"\nwings', "1.20", None), ("Fries", None, None)]
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_split_files_give_the_same_rows(spark, tmp_path, monkeypatch, end):
+    lines = ["customer_id,first_order_date,zip_code,loyalty_member", 'C1,2025-01-02,"0""1",true', " C2 ,2025-01-02,,", 'C3,2025-01-02,"",false', "C4,bad,1,true", "C5", "", "C6,2025-01-02,a b,false"]
+    (tmp_path / "raw_customers.csv").write_bytes(end.join([*lines, ""]).encode())
+    path = str(tmp_path / "raw_customers.csv")
+    assert not csv_files._breaks_within_fields(spark, path)
+    split = [tuple(r)[:4] + (r[4] and r[4].strip(),) for r in read_csv(spark, path, "raw_customers").collect()]
+    monkeypatch.setattr(csv_files, "_breaks_within_fields", lambda *_: True)
+    assert split == [tuple(r)[:4] + (r[4] and r[4].strip(),) for r in read_csv(spark, path, "raw_customers").collect()]
+    assert len(split) == 6 and [r[4] for r in split if r[4]] == ["C4,bad,1,true", "C5"]

@@ -262,3 +262,12 @@ def test_export_header_is_normalised_and_first_spelling_wins(spark):
     assert rows["tip_amount"] == (False, True, "Tip Amount")
     assert rows["zip_code"] == (False, False, None)
     assert {c for c, (req, _, _) in rows.items() if req} == set(REQUIRED_COLUMNS)
+
+
+def test_display_labels(spark):
+    from tillsight.functions.labels import dollars, hour_label, percent
+    amounts = spark.createDataFrame([(-1234.5, 0.12345), (0.4, 1.0), (1999999.5, -0.005), (-0.2, 0.0), (None, None)], "amount double, share double")
+    assert [tuple(r) for r in amounts.coalesce(1).select(dollars(F.col("amount")), percent(F.col("share"))).collect()] == [
+        ("-$1,235", "12.3%"), ("$0", "100.0%"), ("$2,000,000", "-0.5%"), ("$0", "0.0%"), (None, None)]
+    hours = spark.createDataFrame([(h,) for h in (0, 11, 12, 13, 23, None)], "hour int").coalesce(1)
+    assert [r[0] for r in hours.select(hour_label(F.col("hour"))).collect()] == ["12am", "11am", "12pm", "1pm", "11pm", None]

@@ -39,3 +39,19 @@ def standardize(c: Column, official: list[str], what: str) -> Column:
         c.isNotNull() & mapped.isNull(),
         F.raise_error(F.concat(F.lit(f"unknown {what}: "), c)),
     ).otherwise(mapped)
+
+
+def dollars(amount: Column) -> Column:
+    """Whole dollars for display: -1234.5 becomes -$1,235."""
+    whole = F.round(F.abs(amount.cast("decimal(38,2)")), 0)
+    return F.concat(F.when((amount < 0) & (whole > 0), "-").otherwise(""), F.lit("$"), F.format_number(whole, 0))
+
+
+def percent(share: Column) -> Column:
+    """A share of 1 as a percentage for display: 0.1234 becomes 12.3%."""
+    return F.concat(F.format_number(F.round(100 * share.cast("decimal(38,6)"), 1), 1), F.lit("%"))
+
+
+def hour_label(hour: Column) -> Column:
+    """Hour of the day on a twelve-hour clock: 0 becomes 12am, 13 becomes 1pm."""
+    return F.concat(F.when(hour % 12 == 0, 12).otherwise(hour % 12).cast("string"), F.when(hour < 12, "am").otherwise("pm"))

@@ -21,20 +21,28 @@ OPTIONS = {"header": True, "encoding": "UTF-8", "quote": '"', "escape": '"', "mu
            "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def _breaks_within_fields(spark: SparkSession, path: str) -> bool:
+    """Whether some line at ``path`` has an unpaired quote, as where a quoted field goes on in the next line."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Lines of the CSV files at ``path`` with the types of table ``name`` and ``_broken_line``.
 
     That column holds the full text of a line with too few or too many fields or with a
     value that does not fit its type, else NULL. Columns go by name; further ones are left out.
-    A table without fixed types, as an export, is all text. As quoted line breaks are
-    allowed, a file is read by one task: deliver large tables as many files.
+    A table without fixed types, as an export, is all text. Large files are split among tasks,
+    unless fields hold line breaks: then one task reads a file, since only from its beginning on can be told
+    which quotes open a field.
     """
-    header = spark.read.options(**OPTIONS).csv(path).columns
+    options = OPTIONS | {"multiLine": _breaks_within_fields(spark, path)}
+    header = spark.read.options(**options).csv(path).columns
     types = dict(RAW_SCHEMAS.get(name) or [(c, "string") for c in header])
     if missing := [c for c in types if c not in header]:
         raise ValueError(f"{path} lacks columns of {name}: {missing}")
     schema = ", ".join(f"`{c}` {types.get(c, 'string')}" for c in header) + f", {_BROKEN} string"
-    lines = spark.read.options(**OPTIONS, mode="PERMISSIVE", columnNameOfCorruptRecord=_BROKEN, columnPruning=False).schema(schema).csv(path)
+    lines = spark.read.options(**options, mode="PERMISSIVE", columnNameOfCorruptRecord=_BROKEN, columnPruning=False).schema(schema).csv(path)
     return lines.select(*types, _BROKEN)
 
 
