@@ -189,10 +189,10 @@ def _whole_characters(data: bytes, start: int, end: int) -> tuple[int, int]:
 
 
 def without_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGTH, whole_characters: bool = False,
-                    words: int | None = None) -> DataFrame:
-    """``docs`` with a column ``kept``: what is left of each text and what was cut.
+                    words: int | None = None, out_col: str = "kept") -> DataFrame:
+    """``docs`` with a column ``out_col``: what is left of each text and what was cut. It replaces one of that name.
 
-    ``kept`` has ``data`` (the remaining UTF-8 bytes), ``n_removed`` and ``n_spans``
+    It has ``data`` (the remaining UTF-8 bytes), ``n_removed`` and ``n_spans``
     (maximal removed runs). Every byte covered by a string of ``length`` bytes that
     begins anywhere else too is removed, so all copies of a passage go, the first one
     included. With ``whole_characters`` those covered only in part stay, so that the rest is
@@ -223,4 +223,4 @@ def without_repeats(docs: DataFrame, text_col: str = "text", length: int = LENGT
         return pd.DataFrame(out, columns=["data", "n_removed", "n_spans"])
 
     both = docs.select("*", *keys).join(spans, ["_text_k1", "_text_k2"], "left")
-    return both.withColumn("kept", cut(F.col(text_col), F.col("_text_spans"), F.col("_text_runs"))).drop(*spans.columns)
+    return both.withColumn(out_col, cut(F.col(text_col), F.col("_text_spans"), F.col("_text_runs"))).drop(*spans.columns)

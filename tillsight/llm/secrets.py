@@ -205,5 +205,5 @@ def redact(docs: DataFrame, text_col: str = "text", rate: float = FALSE_DISCOVER
         return F.concat(F.array_join(acc["parts"], ""), F.substring(t, (acc["at"] + 1).cast("int"), F.length(t)))
 
     zero = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
-    found = docs.withColumn("_secrets", secret_spans(t, levels))
-    return found.withColumn(text_col, F.when(F.size("_secrets") > 0, F.aggregate("_secrets", zero, step, close)).otherwise(t)).drop("_secrets")
+    masked = lambda spans: F.when(F.size(spans) > 0, F.aggregate(spans, zero, step, close)).otherwise(t)
+    return docs.withColumn(text_col, _let(secret_spans(t, levels), masked))
