@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, folder of input tables) and works on what the one before
 kept; between stages the documents are written and read back, so a lost executor costs
 no more than part of one stage. All stages but the last return the columns of documents.
+
+Null texts count as empty in every stage. Columns besides doc_id, text and n_chars pass through
+unread, whatever their names, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -23,29 +26,29 @@ def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def accept(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents of low quality."""
+    """Leave out documents of low quality; equal texts stay or go together, and empty ones get the mean of the labels."""
     model = jobs.quality_model(docs, read(spark, folder, "labels"))
     return docs.where(quality.scorer(docs, model)("text") >= quality.ACCEPT)
 
 
 def keep_one(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates, that with the smallest id; rows that repeat it stay with it."""
     return simhash.keep_one(docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut long passages that occur more than once out of the texts; a text may end up empty."""
-    cut = repeats.without_repeats(docs, whole_characters=True, words=REPEATED_WORDS)
-    return _with_text(cut.withColumn("text", F.col("kept.data").cast("string")), docs.columns)
+    """Cut long passages that occur more than once out of the texts, in repeated rows too; a text may end up empty."""
+    cut = repeats.without_repeats(docs, whole_characters=True, words=REPEATED_WORDS, out_col="text")
+    return _with_text(cut.withColumn("text", F.col("text.data").cast("string")), docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace secrets in the texts."""
+    """Replace secrets in the texts; those without any stay as they are."""
     return _with_text(secrets.redact(docs), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut the token stream of all documents into sequences."""
+    """Cut the token stream of all documents into sequences; an empty text still has its closing token."""
     return packing.pack(docs, jobs.tokenizer_file("word_bpe_49k.json"))
 
 
