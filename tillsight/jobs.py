@@ -606,16 +606,20 @@ def dashboard_payload(spark: SparkSession, base: str) -> DataFrame:
     return exports.write_payload(dashboard_parts(spark, base), output_folder(spark, base, "dashboard"))
 
 
+def report_jobs() -> list[Callable[[SparkSession, str], DataFrame]]:
+    """The reports on sales, menu, customers and kitchen."""
+    return [revenue_by_channel_month, channel_scorecard, event_roi, top_items_by_profit, category_profitability,
+            spice_by_channel, spice_by_daypart, customer_retention, cohort_retention, peak_hour_heatmap, month_over_month,
+            prep_vs_volume, daypart_by_channel, loyalty_value, dow_by_channel]
+
+
 def refresh_jobs() -> list[tuple[str, list[Callable[[SparkSession, str], DataFrame]]]]:
     """The jobs whose results a full refresh writes, stage by stage."""
     return [
         ("clean", [clean_orders, clean_order_items, clean_customers, clean_events, cleaning_log,
                    data_quality_checks, order_line_enrichment, price_mismatch_lines,
                    first_order_date_disagreements]),
-        ("reports", [revenue_by_channel_month, channel_scorecard, event_roi, top_items_by_profit,
-                     category_profitability, spice_by_channel, spice_by_daypart, customer_retention,
-                     cohort_retention, peak_hour_heatmap, month_over_month, prep_vs_volume,
-                     daypart_by_channel, loyalty_value, dow_by_channel, basket_affinity, come_back_offers]),
+        ("reports", [*report_jobs(), basket_affinity, come_back_offers, sales_forecast]),
         ("marts", [fact_month_channel, fact_hour, fact_heat, fact_dow, fact_item, fact_spice, fact_customer,
                    dimension_codes, kpis_selection, trend_by_channel, channel_mix_month, top_items_selection,
                    spice_mix_selection, hourly_selection, dow_selection, heatmap_selection,
@@ -624,7 +628,7 @@ def refresh_jobs() -> list[tuple[str, list[Callable[[SparkSession, str], DataFra
                    loyalty_totals_pivot]),
         ("scenarios", [storefront_day_profit, building_blocks, labor_rate_sensitivity, attendance_scenarios,
                        attendance_summary, what_if_wage_attendance, baseline_contribution, scenario_plan, sensitivity_summary,
-                       storefront_weekday_economics, late_night_economics]),
+                       storefront_weekday_economics, late_night_economics, storefront_opening_hours, staffing_pilot_result]),
         ("statistics", [weekday_breakeven, loyalty_repeat_ztest, event_prep_busy_quiet, claim_tests]),
         ("insights", [drink_attach_rate, customer_id_capture, hot_share_by_context, channel_mix_insights,
                       menu_insights, loyalty_insights, peak_demand_insights, event_prep_load,
@@ -667,7 +671,7 @@ def pos_refresh_all(spark: SparkSession, base: str) -> DataFrame:
     """
     source = Prepared.of(base, pos_clean_tables(spark, base))
     scenarios = [labor_rate_sensitivity, attendance_scenarios, weekday_breakeven, claim_tests, scenario_plan]
-    always = [clean_orders, clean_order_items, clean_customers, clean_events, *dict(refresh_jobs())["reports"][:15]]
+    always = [clean_orders, clean_order_items, clean_customers, clean_events, *report_jobs()]
     sold = {r["channel"] for r in source.tables.orders.select("channel").distinct().collect()}
     missing = [channel for channel in ("Storefront", "Vendor Event") if channel not in sold]
     stage = [(job.__name__, lambda job=job: job(spark, source)) for job in always + ([] if missing else scenarios)]
