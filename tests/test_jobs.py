@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillsight import jobs
 
-HELPERS = {"clean_tables", "pos_tables", "pos_clean_tables", "forget"}
+HELPERS = {"clean_tables", "pos_tables", "pos_clean_tables", "forget", "stored_kpis"}  # the last needs a refresh first
 
 
 def _job_names() -> list[str]:

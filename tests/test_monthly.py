@@ -9,6 +9,7 @@ import pytest
 from frames import mismatch
 from pyspark.sql import functions as F
 
+from tillsight import jobs
 from tillsight.operators.audit import order_line_enrichment
 from tillsight.operators.cleaning import clean
 from tillsight.plans import marts, reports
@@ -94,7 +95,21 @@ def test_only_what_changes_reach_is_rebuilt(spark, raw):
     assert {m for (t, m), folder in second.items() if t in ("orders", "order_items", "fact_month_channel") and first[t, m] != folder} == {"2025-03", "2025-05"}
     assert first["clean_events", ""] == second["clean_events", ""]
 
+    one = kept.output("order_line_enrichment", "2025-05")
+    assert all("order_month=2025-05" in f for f in one.inputFiles())
+    everything = kept.output("order_line_enrichment").where("year_month = '2025-05'")
+    assert one.exceptAll(everything).isEmpty() and everything.exceptAll(one).isEmpty()
+    with pytest.raises(ValueError):
+        kept.output("cohort_retention", "2025-05")
+
     # Another table changed too: everything is built anew.
     more = replace(after, menu=raw.menu.withColumn("food_cost", (F.col("food_cost") * 2).cast("decimal(18,2)")))
     kept.refresh(more, changes.limit(0), inputs | {"orders": [2, 2], "lines": [9, 9]}, {"orders"}, stages)
     _check(kept, more)
+
+
+@pytest.mark.parametrize("channel, month", [(None, None), ("Storefront", None), (None, "2025-06"), ("Night Market", "2026-01"), ("Storefront", "1999-01")])
+def test_headline_figures_from_facts_equal_those_from_orders(spark, sf_small, channel, month):
+    orders = jobs.clean_orders(spark, sf_small)
+    found = marts.kpis_from_facts(marts.fact_month_channel(orders), marts.fact_customer(orders), channel, month).first()
+    assert tuple(found) == pytest.approx(tuple(marts.kpis_selection(orders, channel, month).first()))

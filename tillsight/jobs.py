@@ -261,6 +261,12 @@ def kpis_selection(spark: SparkSession, base: str, channel: str | None = None,
     return marts.kpis_selection(clean_orders(spark, base), channel, month)
 
 
+def stored_kpis(spark: SparkSession, base: str, channel: str | None = None, month: str | None = None) -> DataFrame:
+    """``kpis_selection`` from the facts that ``refresh_all_incremental`` keeps; of a month only its own files are read."""
+    kept = monthly_tables(spark, base)
+    return marts.kpis_from_facts(kept.output("fact_month_channel", month), kept.output("fact_customer"), channel, month)
+
+
 def trend_by_channel(spark: SparkSession, base: str, channel: str | None = None) -> DataFrame:
     return marts.trend_by_channel(clean_orders(spark, base), channel)
 

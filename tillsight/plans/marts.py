@@ -162,6 +162,21 @@ def kpis_selection(orders: DataFrame, channel: str | None = None, month: str | N
                    F.sum("gross_profit").cast("decimal(28,2)").alias("gross_profit"),
                    F.count(F.lit(1)).alias("orders"), F.avg("prep_time_minutes").alias("avg_prep"),
                    F.sum("discount_amount").cast("decimal(28,2)").alias("discounts"))
+    return _kpis(base, per_cust)
+
+
+def kpis_from_facts(months: DataFrame, customers: DataFrame, channel: str | None = None, month: str | None = None) -> DataFrame:
+    """The same headline figures from ``fact_month_channel`` and ``fact_customer``, without reading an order."""
+    per_cust = scope(customers, channel, month).groupBy("customer_code").agg(F.sum("n").alias("_k")).agg(
+        F.count("*").alias("tracked_customers"), F.count_if(F.col("_k") > 1).alias("_repeat"))
+    base = scope(months, channel, month).agg(
+        F.sum("revenue").cast("decimal(28,2)").alias("revenue"), F.sum("gross_profit").cast("decimal(28,2)").alias("gross_profit"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("orders"), F.try_divide(F.sum("prep_sum"), F.sum("prep_n")).alias("avg_prep"),
+        F.sum("discount").cast("decimal(28,2)").alias("discounts"))
+    return _kpis(base, per_cust)
+
+
+def _kpis(base: DataFrame, per_cust: DataFrame) -> DataFrame:
     j = base.crossJoin(per_cust)
     return j.select("revenue", "gross_profit", "orders",
                     (F.lit(100.0) * ratio(F.col("gross_profit"), F.col("revenue"))).alias("margin_pct"),
