@@ -8,6 +8,7 @@ import pytest
 
 from tillsight import jobs
 from tillsight.operators.cleaning import clean
+from tillsight.sinks.tables import bucket_count
 from tillsight.sources.raw import load_raw
 
 
@@ -34,3 +35,8 @@ def test_lines_are_numbered_in_the_order_of_their_raw_columns(spark, sf_small):
         lines = sorted(tables.order_items.collect(), key=lambda r: r.line_id)
         assert [r.line_id for r in lines] == list(range(1, len(lines) + 1))
         assert list(map(key, lines)) == sorted(map(key, lines))
+
+
+def test_a_bucket_holds_no_more_when_the_input_grows(spark):
+    per_bucket = [size / bucket_count(spark, size) for size in (10**9, 6 * 10**9, 10**11)]
+    assert max(per_bucket) <= 8 << 20
