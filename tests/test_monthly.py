@@ -108,6 +108,21 @@ def test_only_what_changes_reach_is_rebuilt(spark, raw):
     _check(kept, more)
 
 
+def test_later_results_read_the_stored_lines_with_their_orders(spark, raw):
+    files = set()
+
+    def lines_by_channel(tables):
+        lines = order_line_enrichment(tables)
+        files.update(lines.inputFiles())
+        return lines.groupBy("channel").agg(F.count("*").alias("lines"), F.sum("net_revenue").alias("net_revenue"))
+
+    kept = MonthlyTables(spark, tempfile.mkdtemp(prefix="monthly-test-"))
+    kept.refresh(raw, _changes(raw.orders, raw.orders), {"orders": [1, 1]}, {"orders"},
+                 [("one", {"order_line_enrichment": order_line_enrichment}), ("two", {"lines_by_channel": lines_by_channel})])
+    assert files and all("/order_line_enrichment/" in f for f in files)
+    assert mismatch(kept.output("lines_by_channel").toPandas(), lines_by_channel(clean(raw)).toPandas()) is None
+
+
 @pytest.mark.parametrize("channel, month", [(None, None), ("Storefront", None), (None, "2025-06"), ("Night Market", "2026-01"), ("Storefront", "1999-01")])
 def test_headline_figures_from_facts_equal_those_from_orders(spark, sf_small, channel, month):
     orders = jobs.clean_orders(spark, sf_small)
