@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tillsight.sources import csv_files
-from tillsight.sources.csv_files import load_csv_tables, read_csv
+from tillsight.sources.csv_files import load_csv_tables, profile, read_csv
 
 CUSTOMERS = ('note,customer_id,first_order_date,zip_code,loyalty_member\n'
              'x,C1,2025-01-02,00501,true\n'
@@ -53,3 +53,10 @@ def test_split_files_give_the_same_rows(spark, tmp_path, monkeypatch, end):
     monkeypatch.setattr(csv_files, "_breaks_within_fields", lambda *_: True)
     assert split == [tuple(r)[:4] + (r[4] and r[4].strip(),) for r in read_csv(spark, path, "raw_customers").collect()]
     assert len(split) == 6 and [r[4] for r in split if r[4]] == ["C4,bad,1,true", "C5"]
+
+
+def test_columns_are_profiled_one_by_one(spark):
+    table = spark.createDataFrame([("a", 1.5), ("a", None), (None, 2.5), ("", 1.5)], "name string, amount double")
+    found = profile(table, "made_up")
+    assert {tuple(r) for r in found.collect()} == {("made_up", "name", "string", 4, 3, 2), ("made_up", "amount", "double", 4, 3, 2)}
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()  # no row per cell

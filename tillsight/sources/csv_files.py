@@ -69,10 +69,11 @@ def load_csv_tables(spark: SparkSession, source: str, names: list[str], out: str
 def profile(table: DataFrame, name: str) -> DataFrame:
     """Type, filled and different values of each column of ``table``."""
     types = {f.name: f.dataType.simpleString() for f in table.schema}
-    # Counted per value first, so that a frequent value is one row in the second step.
-    values = table.select(F.explode(F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in types))).alias("v"))
-    counts = values.groupBy("v.column_name", "v.value").agg(F.count("*").alias("n")).groupBy("column_name").agg(
-        F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0)).alias("filled"), F.count("value").alias("distinct_values"))
+    # Counted per value first, so that a frequent value is one row in the second step. Each column by itself, so a task holds the values of one.
+    counts = reduce(DataFrame.unionByName, [
+        table.groupBy(F.col(c).cast("string").alias("value")).agg(F.count("*").alias("n")).agg(
+            F.sum(F.when(F.col("value").isNotNull(), F.col("n"))).alias("filled"), F.count("value").alias("distinct_values")).withColumn("column_name", F.lit(c))
+        for c in types])
     columns = table.sparkSession.createDataFrame([(name, c, t) for c, t in types.items()], "table_name string, column_name string, data_type string")
     return (columns.crossJoin(table.agg(F.count("*").alias("loaded_rows"))).join(counts, "column_name", "left")
             .select("table_name", "column_name", "data_type", "loaded_rows", F.coalesce("filled", F.lit(0)).alias("filled"),
