@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from tillsight import jobs
 from tillsight.plans.refresh import StageFailed, run_stages
 
 
@@ -31,3 +32,12 @@ def test_first_failure_stops_the_run_and_is_named(spark):
     with pytest.raises(StageFailed, match="stage 'load' at output 'bad'"):
         run_stages(spark, stages, folder)
     assert not os.path.exists(os.path.join(folder, "never"))
+
+
+def test_later_stages_read_the_joined_lines_that_the_first_has_written(spark, sf_small):
+    folder = tempfile.mkdtemp(prefix="refresh-test-")
+    outputs = {name: build for _, stage in jobs.refresh_stages(spark, sf_small, folder) for name, build in stage}
+    outputs["order_line_enrichment"]().write.parquet(f"{folder}/order_line_enrichment")
+    fact = outputs["fact_item"]()
+    assert "Join" not in fact._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(fact.collect()) == sorted(jobs.fact_item(spark, sf_small).collect())
