@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import tempfile
+from dataclasses import replace
 
 import pytest
 
 from tillsight import jobs
 from tillsight.operators.cleaning import clean
 from tillsight.sinks.tables import bucket_count
-from tillsight.sources.raw import load_raw
+from tillsight.sources.raw import load_raw, read_table
 
 
 @pytest.fixture()
@@ -40,3 +41,14 @@ def test_lines_are_numbered_in_the_order_of_their_raw_columns(spark, sf_small):
 def test_a_bucket_holds_no_more_when_the_input_grows(spark):
     per_bucket = [size / bucket_count(spark, size) for size in (10**9, 6 * 10**9, 10**11)]
     assert max(per_bucket) <= 8 << 20
+
+
+def test_a_bucket_holds_no_more_rows_when_files_compress_well(spark, sf_small):
+    folder, tasks = tempfile.mkdtemp(prefix="layout-test-"), spark.sparkContext.defaultParallelism
+    n = tasks * 600_000
+    for table, rows in (("raw_orders", 0), ("raw_order_items", n)):  # one made-up line over and over takes next to no space
+        row = spark.read.parquet(f"{sf_small}/{table}.parquet").limit(1).collect()
+        one = spark.createDataFrame(row, spark.read.parquet(f"{sf_small}/{table}.parquet").schema)
+        spark.range(rows).crossJoin(one).drop("id").write.parquet(f"{folder}/{table}.parquet")
+    raw = replace(load_raw(spark, sf_small), orders=read_table(spark, folder, "raw_orders"), order_items=read_table(spark, folder, "raw_order_items"))
+    assert n / jobs._buckets(spark, folder, "raw_order", raw) <= 1 << 19
